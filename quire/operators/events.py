@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from quire.functions.events import CORRUPT, EVENT_SCHEMA, JSON_OPTIONS, event_time, utf8_text
 
 DEVICES = ("mobile", "desktop", "tablet")
+
+# Relative standard deviation of the session estimate: 4096 registers (about 3 KB) per group keeps
+# small groups within max(1, 15%) of the exact count, where the 5% default does not.
+SESSION_RSD = 0.02
 _FIELDS = ("user_id", "article_id", "category", "location", "device_type", "session_id")
 
 
@@ -101,14 +105,18 @@ def device_usage(events: DataFrame, devices=DEVICES, ranked: bool = False) -> Da
     return out.orderBy(F.col("count").desc(), "device_type") if ranked else out
 
 
-def active_sessions(events: DataFrame, window: str = "5 minutes", exact: bool = False, ranked: bool = False, watermark=None) -> DataFrame:
+def active_sessions(
+    events: DataFrame, window: str = "5 minutes", exact: bool = False, ranked: bool = False, watermark=None,
+    rsd: float = SESSION_RSD,
+) -> DataFrame:
     """(window_start, window_end, location, active_sessions): distinct non-NULL session ids.
 
-    The default estimates with HyperLogLog++ (mergeable, fixed memory per group); ``exact=True``
-    counts exactly (batch only: Spark cannot count distinct values on a stream).
+    The default estimates with HyperLogLog++ (mergeable, fixed memory per group, so partial
+    aggregation and streaming state stay small); ``exact=True`` counts exactly (batch only: Spark
+    cannot count distinct values on a stream).
     """
     timed = _windowed(events, window, watermark)
-    measure = F.count_distinct("session_id") if exact else F.approx_count_distinct("session_id")
+    measure = F.count_distinct("session_id") if exact else F.approx_count_distinct("session_id", rsd)
     out = timed.groupBy("window", "location").agg(measure.cast("bigint").alias("active_sessions"))
     if ranked:
         out = out.orderBy(F.col("active_sessions").desc(), F.col("window.start"), F.col("location"))

@@ -187,7 +187,11 @@ FEATURE_SCHEMA = (
 
 
 def chapter_feature_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the feature table as CSV with an empty importance field for hand labelling."""
+    """Save the feature table as CSV with an empty importance field for hand labelling.
+
+    NULL is written as an empty field and an empty string as "", so reading the file back with the
+    default NULL marker (an unquoted empty field reads as the marker) keeps them apart.
+    """
     out = out_dir or work_path(spark, "chapter_feature_export")
     write_csv(feat.feature_table(chapters(spark, base_dir)), out, mode="overwrite", null_value="")
-    return read_csv(spark, out, schema=FEATURE_SCHEMA, null_value="")
+    return read_csv(spark, out, schema=FEATURE_SCHEMA)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import events as ev
 from quire.session import work_path
-from quire.sources.tables import read_table
+from quire.sources.tables import read_table, spread
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "event_messages")
+    """The broker messages, spread over the cluster for decoding."""
+    return spread(read_table(spark, base_dir, "event_messages"))
 
 
 def parsed(spark: SparkSession, base_dir: str) -> DataFrame:

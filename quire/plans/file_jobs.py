@@ -31,7 +31,7 @@ def read_feature_csv_inferred(spark: SparkSession, base_dir: str, out_dir: str |
     """The labelled feature sheet saved as CSV (NULL as an empty field) and read with inferred types."""
     out = out_dir or work_path(spark, "feature_csv")
     write_csv(read_table(spark, base_dir, "labelled_features"), out, mode="overwrite", null_value="")
-    return read_csv(spark, out, infer=True, null_value="")
+    return read_csv(spark, out, infer=True)
 
 
 def write_csv_no_overwrite(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
