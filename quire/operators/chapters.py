@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import is_heading, strip_unicode
-from quire.operators.positions import rank_within
+from quire.operators.positions import block_of, rank_within
+from quire.session import materialize
 
 LINE_BLOCK = 4096
 
@@ -31,12 +32,13 @@ def segment_chapters(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     stripped = lines.select("book", "line_no", strip_unicode("line").alias("s"))
     flagged = stripped.withColumn("is_head", is_heading("s"))
 
-    heads = rank_within(flagged.filter("is_head").select("book", "line_no", "s"), ["book"], "line_no", "seq")
+    # Headings are few (one per chapter); number them once and keep them for the joins below.
+    heads = materialize(rank_within(flagged.filter("is_head").select("book", "line_no", "s"), ["book"], "line_no", "seq"))
     following = heads.select(
         "book", (F.col("seq") - 1).alias("seq"), F.col("line_no").alias("next_head"), F.col("s").alias("next_s")
     )
     last_lines = lines.groupBy("book").agg(F.max("line_no").alias("last_line"))
-    chapters = (
+    chapters = materialize(
         heads.join(following, ["book", "seq"], "left")
         .join(last_lines, "book")
         .select(
@@ -55,10 +57,10 @@ def segment_chapters(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
         "seq",
         "first",
         "last",
-        F.explode(F.sequence(F.floor(F.col("first") / block), F.floor(F.col("last") / block))).alias("blk"),
+        F.explode(F.sequence(block_of("first", block), block_of("last", block))).alias("blk"),
     )
     body = flagged.filter(~F.col("is_head")).select(
-        "book", "line_no", "s", F.floor(F.col("line_no") / block).alias("blk")
+        "book", "line_no", "s", block_of("line_no", block).alias("blk")
     )
     placed = body.join(spans, ["book", "blk"]).filter(F.col("line_no").between(F.col("first"), F.col("last")))
     texts = (

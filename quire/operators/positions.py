@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK = 1 << 16
 
 
+def block_of(order: str, block: int):
+    """The block number of an integer column: floor(order / block), in exact integer arithmetic."""
+    return F.expr(f"`{order}` div {int(block)}")
+
+
 def rank_within(df: DataFrame, groups: list[str], order: str, name: str, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Add ``name``: the 1-based position of each row within ``groups`` by the unique integer ``order``."""
     blk = "_rank_block"
-    keyed = df.withColumn(blk, F.floor(F.col(order) / F.lit(block)))
+    keyed = df.withColumn(blk, block_of(order, block))
     before = Window.partitionBy(*groups).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         keyed.groupBy(*groups, blk)
