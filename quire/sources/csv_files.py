@@ -60,9 +60,10 @@ def write_csv_per_key(
     """Write one CSV file per value of ``key`` (folder ``key=<value>``), rows in ``order``.
 
     Rows are hash-partitioned on the key so each value's rows are written by one task into one file.
+    Every field is quoted (so edge spaces survive any reader) except NULL, written as the marker.
     """
     laid_out = df.repartition(key).sortWithinPartitions(key, *order).select(key, *columns)
-    opts = dict(_WRITE, nullValue=NULL_MARK)
+    opts = dict(_WRITE, nullValue=NULL_MARK, quoteAll=True)
     opts.update(options)
     laid_out.write.mode(mode).partitionBy(key).options(**opts).csv(path)
 
