@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import STOPWORDS, clean_token, is_name_token, tokens
-from quire.session import broadcast_if_small
+from quire.session import broadcast_if_small, materialize
 
 CHAPTER_KEYS = ("book", "row_no")
 
@@ -84,29 +84,23 @@ def anchor_mentions_all(chapters: DataFrame, names: DataFrame, keys: tuple[str,
     """
     vocab = vocabulary(names)
     lowered = vocab.select(F.col("word").alias("anchor"), F.lower("word").alias("sub"))
-    bounds = names.agg(F.min(F.length("word")).alias("lo"), F.max(F.length("word")).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    # The distinct lengths of the vocabulary words: at most the length of the longest word.
+    lengths = sorted(r[0] for r in names.select(F.length("word")).distinct().collect() if r[0])
+    if not lengths:
         return chapters.sparkSession.createDataFrame([], "anchor string, word string, count bigint")
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
 
     row_runs = chapters.select(
         *keys, F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0))).alias("run")
-    ).filter(F.length("run") >= lo)
-    run_len = F.length("run")
-    subs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(lo), F.least(F.lit(hi), run_len)),
-            lambda n: F.transform(F.sequence(F.lit(1), run_len - n + 1), lambda i: F.substring("run", i, n)),
-        )
+    ).filter(F.length("run") >= lengths[0])
+    # Every substring of a run that is as long as some vocabulary word: one row per start position.
+    starts = row_runs.select("run").distinct().select("run", F.posexplode(F.split("run", "")).alias("at", "_c"))
+    subs = starts.select(
+        "run", F.explode(F.array(*[F.substring("run", F.col("at") + 1, n) for n in lengths])).alias("sub")
     )
-    run_anchors = (
-        row_runs.select("run")
-        .distinct()
-        .select("run", F.explode(F.array_distinct(subs)).alias("sub"))
-        .join(lowered, "sub")
-        .select("run", "anchor")
-    )
-    row_anchors = row_runs.join(run_anchors, "run").select(*keys, "anchor").distinct()
+    # Only runs containing some anchor survive: a small table, kept and broadcast under the size check
+    # so the large per-row run table is joined without a shuffle.
+    run_anchors = materialize(subs.join(lowered, "sub").select("run", "anchor").distinct())
+    row_anchors = row_runs.join(broadcast_if_small(run_anchors), "run").select(*keys, "anchor").distinct()
 
     words = chapters.select(*keys, F.explode(F.transform(tokens("text"), clean_token)).alias("word"))
     row_words = count_vocabulary_words(words, names, keys)

@@ -56,12 +56,16 @@ def materialize(df: DataFrame) -> DataFrame:
     not force recomputation from the source; otherwise keeps a memory-and-disk copy.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark) is not None:
-        ensure_checkpoint_dir(spark)
-        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    if checkpoint_dir(spark) is None:
+        kept.count()
+        return kept
+    # A reliable checkpoint writes the data in a second job; reading it from the persisted copy
+    # keeps the input from being computed twice.
+    ensure_checkpoint_dir(spark)
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
