@@ -28,13 +28,22 @@ def _row_hash(df: DataFrame, cols, seed: int):
 
 
 def split_rows(
-    df: DataFrame, weights=(0.7, 0.1, 0.2), seed: int = 42, keys=None, names=SPLITS, column: str = "split"
+    df: DataFrame, weights=(0.7, 0.1, 0.2), seed: int = 42, keys=None, names=SPLITS, column: str = "split",
+    method: str = "hash",
 ) -> DataFrame:
     """Add ``split``: a seeded pseudo-random assignment by a hash of the key columns.
 
     The hash of ``keys`` (all columns when None) decides, so the assignment does not depend on
     partitioning or row order and never on the label unless it is a key. Identical rows share a split.
+    ``method="random"`` uses ``randomSplit`` instead, whose assignment changes with partitioning.
     """
+    if method == "random":
+        parts = df.randomSplit(list(weights), seed)
+        tagged = [p.withColumn(column, F.lit(name)) for p, name in zip(parts, names)]
+        out = tagged[0]
+        for p in tagged[1:]:
+            out = out.unionByName(p)
+        return out
     keys = [c for c in df.columns if c != LABEL] if keys is None else list(keys)
     u = F.pmod(_row_hash(df, keys, seed), F.lit(1_000_000)) / F.lit(1_000_000.0)
     total = float(sum(weights))

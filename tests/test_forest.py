@@ -101,3 +101,11 @@ def test_assemble_drops_incomplete_rows(spark):
     df = sheet(spark, 5).withColumn("maren", F.when(F.col("chapter_id") == 0, None).otherwise(F.col("maren")))
     out = forest.assemble(df).collect()
     assert len(out) == 4 and all(len(r.features) == 9 for r in out)
+
+
+def test_random_method_keeps_every_row_once(spark):
+    df = sheet(spark, 500)
+    out = forest.split_rows(df, method="random")
+    assert out.count() == 500
+    assert out.select("chapter_id").distinct().count() == 500
+    assert {r.split for r in out.select("split").distinct().collect()} <= set(forest.SPLITS)

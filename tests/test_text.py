@@ -1,6 +1,10 @@
 """Hand-worked cases for the text operators, including both sides of every threshold."""
 
+import re
+
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quire.operators import lengths, names, pairs
@@ -141,3 +145,29 @@ def test_spread_keeps_rows(spark, chapters):
     from quire.sources.tables import spread
 
     assert sorted(spread(chapters.coalesce(1)).select(F.col("row_no")).toPandas().row_no) == [1, 2, 3]
+
+
+def naive_pairs(texts, vocab, distance):
+    counts = {}
+    for text in texts:
+        toks = re.split(r"[ \t\n\x0b\f\r]+", text)
+        hits = [(i, w) for i, w in enumerate(toks) if w in vocab]
+        for i, a in hits:
+            for j, b in hits:
+                if 0 < j - i <= distance:
+                    counts[(a, b)] = counts.get((a, b), 0) + 1
+    return counts
+
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.lists(st.sampled_from(["Ana", "Bo", "Cy", "x", "", "Ana,"]), max_size=40), min_size=1, max_size=4),
+    st.integers(1, 6),
+)
+def test_pairs_equal_naive_self_join(spark, docs, distance):
+    texts = [" ".join(d) for d in docs]
+    rows = spark.createDataFrame([("b", i, "1", "t", t) for i, t in enumerate(texts)], SCHEMA)
+    vocab = spark.createDataFrame([("Ana", 1), ("Bo", 1)], "word string, count bigint")
+    got = {(r.char1, r.char2): r["count"] for r in pairs.proximity_pairs(rows, vocab, distance).collect()}
+    assert got == naive_pairs(texts, {"Ana", "Bo"}, distance)
