@@ -146,3 +146,62 @@ def suspicious_users(events: DataFrame, window: str = "1 minute", above: int = 2
     if ranked:
         out = out.orderBy(F.col("click_count").desc(), F.col("window.start"), F.col("user_id"))
     return _flat(out, "user_id", "click_count")
+
+
+# Lateness thresholds, in seconds, reported by event_lateness.
+LATENESS_SECONDS = {"late_1m": 60, "late_10m": 600, "late_1h": 3600, "late_1d": 86400}
+
+
+def event_lateness(decoded: DataFrame) -> DataFrame:
+    """(partition, events, ahead, late_1m, late_10m, late_1h, late_1d, max_lag_seconds) per broker partition.
+
+    ``decoded`` has partition, ingest_ts and timestamp (see :func:`decode_messages`). The lag is broker
+    time minus event time; ``ahead`` counts events stamped after their arrival, ``late_*`` those that
+    arrived more than the given time after their event time. It shows how long a watermark must wait.
+    """
+    timed = decoded.filter(F.col("timestamp").isNotNull())
+    lag = F.unix_micros("ingest_ts") - F.unix_micros("timestamp")
+    return timed.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(lag < 0, 1)).alias("ahead"),
+        *[F.count(F.when(lag > s * 1_000_000, 1)).alias(name) for name, s in LATENESS_SECONDS.items()],
+        (F.max(lag) / F.lit(1_000_000.0)).alias("max_lag_seconds"),
+    )
+
+
+def redelivered_messages(messages: DataFrame) -> DataFrame:
+    """Messages that repeat an earlier delivery (same key and value), with the first delivery.
+
+    (partition, offset, ingest_ts, first_partition, first_offset, first_ingest_ts, deliveries): one row
+    per later copy; the first delivery is the earliest by (ingest_ts, partition, offset). NULL values
+    are not messages and are skipped; NULL keys match each other. An 8-byte hash of key and value
+    first finds candidate groups (a small shuffle, pre-aggregated per task), so only candidates are
+    compared in full.
+    """
+    valued = messages.filter(F.col("value").isNotNull()).withColumn(
+        "_h", F.xxhash64(F.coalesce(F.col("key"), F.lit(b"")), F.col("key").isNull(), "value")
+    )
+    repeated = valued.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    candidates = valued.join(repeated, "_h", "left_semi")
+    groups = candidates.groupBy("_h", "key", "value").agg(
+        F.min(F.struct("ingest_ts", "partition", "offset")).alias("_first"),
+        F.count(F.lit(1)).alias("deliveries"),
+    ).filter(F.col("deliveries") > 1)
+    joined = candidates.join(
+        groups, (candidates["_h"] == groups["_h"]) & candidates["key"].eqNullSafe(groups["key"]) & (candidates["value"] == groups["value"])
+    )
+    first = F.col("_first")
+    is_first = (
+        (F.col("ingest_ts") == first["ingest_ts"])
+        & (F.col("partition") == first["partition"])
+        & (F.col("offset") == first["offset"])
+    )
+    return joined.filter(~is_first).select(
+        candidates["partition"],
+        candidates["offset"],
+        candidates["ingest_ts"],
+        first["partition"].alias("first_partition"),
+        first["offset"].alias("first_offset"),
+        first["ingest_ts"].alias("first_ingest_ts"),
+        "deliveries",
+    )

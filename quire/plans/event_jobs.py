@@ -70,3 +70,13 @@ def event_ingest_table(spark: SparkSession, base_dir: str, out_dir: str | None =
     landed.write.mode("overwrite").parquet(f"{out}/events")
     ev.undecodable_messages(messages(spark, base_dir)).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/events")
+
+
+def event_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late events arrive per broker partition, to size the monitors' watermarks."""
+    return ev.event_lateness(ev.decode_messages(messages(spark, base_dir)))
+
+
+def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Later deliveries of an already delivered message, with the position of the first delivery."""
+    return ev.redelivered_messages(messages(spark, base_dir))

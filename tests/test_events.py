@@ -119,3 +119,35 @@ def test_window_lengths(spark, window, expected):
     rows = [("u", "a", at(m), "c", "L", "m", f"s{i}") for i, m in enumerate((0, 0, 1, 2))]
     got = ev.active_sessions(events(spark, rows), window, exact=True).agg({"active_sessions": "max"}).first()[0]
     assert got == expected
+
+
+def test_redelivered_messages(spark):
+    later = T0 + dt.timedelta(minutes=3)
+    rows = [
+        (0, 1, T0, b"u1", b'{"a": 1}'),
+        (1, 7, later, b"u1", b'{"a": 1}'),
+        (0, 2, later, b"u1", b'{"a": 1}'),
+        (0, 3, T0, None, b'{"b": 2}'),
+        (2, 4, later, None, b'{"b": 2}'),
+        (0, 5, T0, b"u2", b'{"a": 1}'),
+        (0, 6, T0, None, None),
+        (0, 8, later, None, None),
+    ]
+    schema = "partition int, offset bigint, ingest_ts timestamp, key binary, value binary"
+    got = ev.redelivered_messages(spark.createDataFrame(rows, schema))
+    assert {(r.partition, r.offset, r.first_partition, r.first_offset, r.deliveries) for r in got.collect()} == {
+        (1, 7, 0, 1, 3), (0, 2, 0, 1, 3), (2, 4, 0, 3, 2)
+    }
+
+
+def test_event_lateness(spark):
+    rows = [
+        (0, 0, T0 + dt.timedelta(seconds=5), obj(timestamp="2026-03-02T00:00:00Z")),
+        (0, 1, T0 + dt.timedelta(hours=2), obj(timestamp="2026-03-02T00:00:00Z")),
+        (0, 2, T0, obj(timestamp="2026-03-02T00:01:00Z")),
+        (1, 0, T0, obj(timestamp="nope")),
+    ]
+    got = ev.event_lateness(ev.decode_messages(spark.createDataFrame(rows, MSG))).collect()
+    assert [(r.partition, r.events, r.ahead, r.late_1m, r.late_1h, r.late_1d, r.max_lag_seconds) for r in got] == [
+        (0, 3, 1, 1, 1, 0, 7200.0)
+    ]
