@@ -205,3 +205,43 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
         first["ingest_ts"].alias("first_ingest_ts"),
         "deliveries",
     )
+
+
+def session_activity(events: DataFrame) -> DataFrame:
+    """(session_id, user_id, first_event, last_event, events, articles) per non-NULL session id.
+
+    user_id is the smallest user seen in the session (a session belongs to one user); articles counts
+    distinct non-NULL article ids. Events without an event time count, but do not move the bounds.
+    """
+    return (
+        events.filter(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.min("timestamp").alias("first_event"),
+            F.max("timestamp").alias("last_event"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_distinct("article_id").alias("articles"),
+        )
+    )
+
+
+def user_sessions(events: DataFrame, gap: str = "30 minutes", watermark: str | None = None) -> DataFrame:
+    """(user_id, session_start, session_end, events): runs of a user's activity split by idle gaps.
+
+    A session window starts at an event and ends ``gap`` after the last event of the run; an event
+    that comes ``gap`` or more after the previous one starts a new session. NULL users form their own
+    runs. Works on streams too (append mode with a watermark, sessions close as it passes).
+    """
+    timed = events.filter(F.col("timestamp").isNotNull())
+    if events.isStreaming:
+        timed = timed.withWatermark("timestamp", watermark or gap)
+    out = timed.groupBy("user_id", F.session_window("timestamp", gap).alias("session")).agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    return out.select(
+        "user_id",
+        F.col("session.start").alias("session_start"),
+        F.col("session.end").alias("session_end"),
+        "events",
+    )

@@ -80,3 +80,13 @@ def event_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
 def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Later deliveries of an already delivered message, with the position of the first delivery."""
     return ev.redelivered_messages(messages(spark, base_dir))
+
+
+def session_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per session id: its user, first and last event time, events and distinct articles."""
+    return ev.session_activity(parsed(spark, base_dir))
+
+
+def user_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Each user's runs of activity separated by at least ``gap`` without events."""
+    return ev.user_sessions(parsed(spark, base_dir), gap)

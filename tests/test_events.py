@@ -151,3 +151,19 @@ def test_event_lateness(spark):
     assert [(r.partition, r.events, r.ahead, r.late_1m, r.late_1h, r.late_1d, r.max_lag_seconds) for r in got] == [
         (0, 3, 1, 1, 1, 0, 7200.0)
     ]
+
+
+def test_user_sessions_split_on_idle_gap(spark):
+    rows = [("u", "a", at(m), "c", "L", "m", "s") for m in (0, 10, 39, 70)] + [(None, "a", at(5), "c", "L", "m", "s")]
+    got = sorted(
+        ((r.user_id or "", r.session_start, r.session_end, r.events) for r in ev.user_sessions(events(spark, rows)).collect())
+    )
+    assert got == [("", at(5), at(35), 1), ("u", at(0), at(69), 3), ("u", at(70), at(100), 1)]
+
+
+def test_session_activity(spark):
+    rows = [("u", a, at(m), "c", "L", "m", "s1") for m, a in ((0, "a"), (3, "b"), (9, "a"), (4, None))]
+    rows += [("v", "a", None, "c", "L", "m", "s2"), ("w", "a", at(1), "c", "L", "m", None)]
+    got = {r.session_id: (r.user_id, r.first_event, r.last_event, r.events, r.articles)
+           for r in ev.session_activity(events(spark, rows)).collect()}
+    assert got == {"s1": ("u", at(0), at(9), 4, 2), "s2": ("v", None, None, 1, 1)}
