@@ -13,6 +13,7 @@ T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
 
 def messages(spark, values):
+    """Broker messages made up for the test, one per value."""
     return spark.createDataFrame([(0, i, T0, v) for i, v in enumerate(values)], MSG)
 
 
@@ -21,6 +22,7 @@ def obj(**fields):
 
 
 def test_decoding_rules(spark):
+    # Made-up message values, including deliberately corrupted ones.
     values = [
         b"{bad",
         None,

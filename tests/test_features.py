@@ -5,6 +5,7 @@ import pytest
 from quire.operators import features as feat
 
 SCHEMA = "book string, row_no int, chapter_id string, chapter_title string, text string"
+# Made-up chapter rows for the test.
 ROWS = [
     ("b", 1, "1", "A", "The Ana met Bo and Ana ran. Bo, Ana's friend, stayed!"),
     ("b", 2, "2", "B", "Bo saw Bo unquestionably"),

@@ -48,6 +48,7 @@ def test_auc_per_group_with_many_scores(spark):
 
 
 def sheet(spark, n=400, seed=3):
+    """A labelled feature sheet made up for the test; two name counts carry the label."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

@@ -73,3 +73,13 @@ def test_inferred_types(spark, scratch):
     }
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     assert back.filter(F.col("chapter_title") == "").count() == 1
+
+
+def test_kafka_options_subscribe_to_one_topic():
+    from quire.sources.messages import kafka_options
+
+    opts = kafka_options("broker-1:9092", "article-activity")
+    assert opts == {
+        "kafka.bootstrap.servers": "broker-1:9092", "subscribe": "article-activity", "startingOffsets": "earliest"
+    }
+    assert kafka_options("b:1", "t", starting="latest")["startingOffsets"] == "latest"

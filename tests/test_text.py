@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import lengths, names, pairs
 
+# Made-up chapter rows for the test.
 ROWS = [
     ("b", 1, "1", "A", "The Ana met Bo and Ana ran. Bo, Ana's friend, stayed!"),
     ("b", 2, "2", "B", "Bo saw Bo unquestionably"),
