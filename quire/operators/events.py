@@ -8,7 +8,7 @@ the monitoring jobs) it evicts nothing, so late events still count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.events import CORRUPT, EVENT_SCHEMA, JSON_OPTIONS, event_time, utf8_text
@@ -226,22 +226,49 @@ def session_activity(events: DataFrame) -> DataFrame:
     )
 
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def _seconds(duration: str) -> int:
+    amount, unit = duration.split()
+    return int(amount) * _UNIT_SECONDS[unit.lower().rstrip("s")]
+
+
 def user_sessions(events: DataFrame, gap: str = "30 minutes", watermark: str | None = None) -> DataFrame:
     """(user_id, session_start, session_end, events): runs of a user's activity split by idle gaps.
 
-    A session window starts at an event and ends ``gap`` after the last event of the run; an event
-    that comes ``gap`` or more after the previous one starts a new session. NULL users form their own
-    runs. Works on streams too (append mode with a watermark, sessions close as it passes).
+    A session starts at an event and ends ``gap`` after the last event of the run; an event that comes
+    ``gap`` or more after the previous one starts a new session. NULL users form their own runs.
+
+    In batch, time is cut into blocks of length ``gap``. Two events in one block are less than ``gap``
+    apart, so a block never splits: events reduce to one (first, last, count) row per user and block
+    with map-side partial aggregation, and only these block rows are ordered per user to chain blocks
+    into sessions. A very active user therefore never sends its events to one task. On a stream the
+    same result comes from ``session_window`` (append mode, closed as the watermark passes).
     """
     timed = events.filter(F.col("timestamp").isNotNull())
     if events.isStreaming:
         timed = timed.withWatermark("timestamp", watermark or gap)
-    out = timed.groupBy("user_id", F.session_window("timestamp", gap).alias("session")).agg(
-        F.count(F.lit(1)).alias("events")
+        out = timed.groupBy("user_id", F.session_window("timestamp", gap).alias("session")).agg(
+            F.count(F.lit(1)).alias("events")
+        )
+        return out.select(
+            "user_id", F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"), "events"
+        )
+    gap_us = _seconds(gap) * 1_000_000
+    micros = F.unix_micros("timestamp")
+    blocks = timed.groupBy("user_id", F.floor(micros / F.lit(gap_us)).alias("_blk")).agg(
+        F.min(micros).alias("_first"), F.max(micros).alias("_last"), F.count(F.lit(1)).alias("_n")
     )
-    return out.select(
-        "user_id",
-        F.col("session.start").alias("session_start"),
-        F.col("session.end").alias("session_end"),
-        "events",
+    in_time = Window.partitionBy("user_id").orderBy("_blk")
+    starts = F.when(
+        F.lag("_last").over(in_time).isNull() | (F.col("_first") - F.lag("_last").over(in_time) >= F.lit(gap_us)), 1
+    ).otherwise(0)
+    numbered = blocks.withColumn("_starts", starts).withColumn(
+        "_run", F.sum("_starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     )
+    return numbered.groupBy("user_id", "_run").agg(
+        F.timestamp_micros(F.min("_first")).alias("session_start"),
+        F.timestamp_micros(F.max("_last") + F.lit(gap_us)).alias("session_end"),
+        F.sum("_n").alias("events"),
+    ).drop("_run")

@@ -70,3 +70,22 @@ def test_ingest_stream_splits_events_and_quarantine(spark, scratch):
     assert landed.count() == 3
     quarantine = spark.read.parquet(f"{out}/quarantine").collect()
     assert [(r.partition, r.reason) for r in quarantine] == [(1, "not_json")]
+
+
+def test_user_sessions_on_a_stream_close_behind_the_watermark(spark, scratch):
+    source, out = os.path.join(scratch, "in"), os.path.join(scratch, "sessions")
+    os.makedirs(source)
+    stream = ev.parse_events(read_message_files(spark, source, max_files_per_trigger=1))
+    sessions = ev.user_sessions(stream, "30 minutes")
+    query = start_stream(sessions, sink="append_table", mode="append", checkpoint=f"{out}/ck", path=f"{out}/result")
+    try:
+        for i, minutes in enumerate((0, 10, 200, 400)):
+            land(spark, source, f"b{i}", [(i, T0 + dt.timedelta(minutes=minutes), "mobile")])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted((r.session_start, r.session_end, r.events) for r in spark.read.parquet(f"{out}/result").collect())
+    assert got[:2] == [
+        (T0, T0 + dt.timedelta(minutes=40), 2),
+        (T0 + dt.timedelta(minutes=200), T0 + dt.timedelta(minutes=230), 1),
+    ]
