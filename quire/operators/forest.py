@@ -18,8 +18,9 @@ LABEL = "importance"
 SPLITS = ("train", "validation", "test")
 HELD_OUT = ("validation", "test")
 
-# Fixed layout of the training rows, so the same rows and seed grow the same trees on any cluster.
-TRAIN_PARTITIONS = 16
+# Training rows per partition of the fixed training layout. The partition count follows from the row
+# count alone, so the same rows and seed grow the same trees on any cluster, and it grows with the data.
+TRAIN_ROWS_PER_PARTITION = 1_000_000
 
 
 def _row_hash(df: DataFrame, cols, seed: int):
@@ -97,14 +98,17 @@ def train_forest(
     num_trees: int = 8,
     max_depth: int = 3,
     seed: int = 42,
-    partitions: int = TRAIN_PARTITIONS,
+    partitions: int | None = None,
 ) -> PipelineModel:
     """Fit the assembler and random forest on complete training rows.
 
     Bootstrap sampling in MLlib depends on partitioning and row order, so rows are first laid out
-    deterministically: hashed into a fixed number of partitions and sorted within them.
+    deterministically: hashed into a number of partitions that depends only on the row count
+    (``partitions`` overrides it) and sorted within them.
     """
     rows = complete_rows(train, features, label).select(*features, F.col(label).cast("double").alias(label))
+    if partitions is None:
+        partitions = max(1, -(-rows.count() // TRAIN_ROWS_PER_PARTITION))
     h = _row_hash(rows, rows.columns, seed)
     laid_out = rows.withColumn("_h", h).repartition(partitions, "_h").sortWithinPartitions("_h", *rows.columns)
     return forest_pipeline(features, label, num_trees, max_depth, seed).fit(laid_out.drop("_h"))

@@ -83,3 +83,27 @@ def test_kafka_options_subscribe_to_one_topic():
         "kafka.bootstrap.servers": "broker-1:9092", "subscribe": "article-activity", "startingOffsets": "earliest"
     }
     assert kafka_options("b:1", "t", starting="latest")["startingOffsets"] == "latest"
+
+
+def test_book_export_files_read_back_with_a_standard_reader(spark, data_dir, scratch):
+    import csv
+    import glob
+    import urllib.parse
+
+    from quire.plans import book_jobs
+
+    out = os.path.join(scratch, "export")
+    chapters = book_jobs.book_chapter_export(spark, os.path.join(data_dir, "odd"), out_dir=out)
+    expected = {}
+    for r in chapters.collect():
+        expected.setdefault(r.book, []).append((r.seq, [r.chapter_id, r.chapter_title, r.text]))
+    files = glob.glob(os.path.join(out, "book=*", "*.csv"))
+    assert len(files) == len(expected)
+    for path in files:
+        book = urllib.parse.unquote(os.path.basename(os.path.dirname(path))[len("book="):])
+        with open(path, encoding="utf-8", newline="") as f:
+            rows = list(csv.reader(f))
+        assert rows[0] == ["chapter_id", "chapter_title", "text"]
+        assert rows[1:] == [fields for _, fields in sorted(expected[book])]
+    again = book_jobs.read_book_chapter_export(spark, out)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, chapters.collect()))
