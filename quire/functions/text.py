@@ -1,8 +1,11 @@
-"""Text column expressions: tokens, name tests, whole-word counts and sentence counts.
+r"""Text column expressions: tokens, name tests, whole-word counts and sentence counts.
+
+Patterns end with ``\z`` (the very end of the text): in Java regular expressions ``$`` also matches
+before a final line terminator such as U+2028, which would let 'Maren\u2028' pass as a name.
 
 Tokens are the pieces between runs of ASCII white space (space, tab, LF, VT, FF, CR) with punctuation
 attached. A leading or trailing run gives an empty piece at that end and empty text is one empty token,
-so '' has 1 token and ' a b ' has 4. Java's ``\\s`` without the Unicode flag is exactly that set, and
+so '' has 1 token and ' a b ' has 4. Java's ``\s`` without the Unicode flag is exactly that set, and
 ``split`` with limit -1 keeps the empty pieces. No-break spaces do not split.
 """
 
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 TOKEN_SEPARATOR = r"\s+"
 
 # A name-like token: one ASCII capital followed by one or more ASCII lower-case letters.
-NAME_PATTERN = r"^[A-Z][a-z]+$"
+NAME_PATTERN = r"^[A-Z][a-z]+\z"
 
 # Capitalised words that are not names (case-sensitive), in alphabetical order.
 STOPWORDS = (
@@ -30,7 +33,7 @@ _WHITE = r"\p{IsWhite_Space}"
 HEADING_PATTERN = r"(?iU)^chapter\s+\d"
 
 # A decimal number: optional sign, digits with an optional fraction, and an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -76,7 +79,7 @@ def sentence_count(text: Column | str) -> Column:
 
 def strip_unicode(line: Column | str) -> Column:
     """``line`` without leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(line), f"^{_WHITE}+|{_WHITE}+$", "")
+    return F.regexp_replace(_col(line), f"^{_WHITE}+|{_WHITE}+\\z", "")
 
 
 def is_heading(stripped: Column | str) -> Column:

@@ -37,6 +37,7 @@ def test_decoding_rules(spark):
         obj(user_id="u5", timestamp="2026-02-30T00:00:00Z"),
         obj(user_id="café", timestamp=None, location="Zürich", extra={"debug": [1, 2]}),
         obj(user_id="u7", timestamp="1772409600"),
+        obj(user_id="u8", timestamp="2026-03-02T00:00:05Z\n"),
     ]
     got = {r.offset: r for r in ev.parse_events(messages(spark, values)).collect()}
     for i in range(6):
@@ -48,9 +49,11 @@ def test_decoding_rules(spark):
     assert got[10].timestamp is None
     assert (got[11].user_id, got[11].location, got[11].timestamp) == ("café", "Zürich", None)
     assert got[12].timestamp is None
+    assert got[13].timestamp is None
     reasons = {r.offset: r.reason for r in ev.undecodable_messages(messages(spark, values)).collect()}
     assert reasons == {0: "not_json", 1: "not_json", 2: "not_json", 3: "not_json", 4: "not_json", 5: "not_json",
-                       6: "no_timestamp", 10: "no_timestamp", 11: "no_timestamp", 12: "no_timestamp"}
+                       6: "no_timestamp", 10: "no_timestamp", 11: "no_timestamp", 12: "no_timestamp",
+                       13: "no_timestamp"}
 
 
 def events(spark, rows):

@@ -172,3 +172,8 @@ def test_pairs_equal_naive_self_join(spark, docs, distance):
     vocab = spark.createDataFrame([("Ana", 1), ("Bo", 1)], "word string, count bigint")
     got = {(r.char1, r.char2): r["count"] for r in pairs.proximity_pairs(rows, vocab, distance).collect()}
     assert got == naive_pairs(texts, {"Ana", "Bo"}, distance)
+
+
+def test_name_test_does_not_accept_trailing_line_separators(spark):
+    rows = spark.createDataFrame([("b", 1, "1", "t", "Maren  Maren\u0085 Maren Tobin ")], SCHEMA)
+    assert as_set(names.frequent_names(rows, above=0), "word", "count") == {("Maren", 1)}
