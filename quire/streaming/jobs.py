@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quire.operators import events as ev
 from quire.session import work_path
 from quire.sources.messages import read_message_files
-from quire.streaming.sinks import run_one_trigger_then_stop, run_to_end
+from quire.streaming.sinks import run_one_trigger_then_stop, run_to_end, start_stream
 
 # Streaming forms of the monitoring aggregates, in complete output mode.
 MONITORS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -27,6 +27,27 @@ MONITORS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def start_monitor(
+    messages: DataFrame,
+    name: str,
+    sink: str = "console",
+    checkpoint: str | None = None,
+    path: str | None = None,
+    trigger: str | None = None,
+):
+    """Start a monitoring job on a raw message stream and return the running ``StreamingQuery``.
+
+    ``messages`` comes from :func:`quire.sources.messages.read_kafka` (or message files). The result
+    table is emitted in complete mode after every trigger: printed untruncated (``sink="console"``)
+    or rewritten as a Parquet table at ``path`` (``sink="table"``). Call ``awaitTermination`` on the
+    returned query to run until stopped.
+    """
+    return start_stream(
+        MONITORS[name](ev.parse_events(messages)), sink=sink, mode="complete", checkpoint=checkpoint, path=path,
+        trigger=trigger, name=name,
+    )
+
+
 def message_stream(spark: SparkSession, source: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_message_files(spark, source, glob, max_files_per_trigger)
 

@@ -89,3 +89,19 @@ def test_user_sessions_on_a_stream_close_behind_the_watermark(spark, scratch):
         (T0, T0 + dt.timedelta(minutes=40), 2),
         (T0 + dt.timedelta(minutes=200), T0 + dt.timedelta(minutes=230), 1),
     ]
+
+
+def test_start_monitor_runs_until_stopped(spark, scratch):
+    source, out = os.path.join(scratch, "in"), os.path.join(scratch, "live")
+    land(spark, source, "a", [(i, T0, "tablet") for i in range(4)])
+    query = jobs.start_monitor(
+        read_message_files(spark, source), "device_usage", sink="table", checkpoint=f"{out}/ck", path=f"{out}/result"
+    )
+    try:
+        query.processAllAvailable()
+        land(spark, source, "b", [(10 + i, T0, "mobile") for i in range(2)])
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/result").collect())) == [("mobile", 2), ("tablet", 4)]
