@@ -7,6 +7,8 @@ clusters that land the topic as files first).
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +34,31 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "e
 
 
 def read_message_files(
-    spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    starting: str = "earliest",
 ) -> DataFrame:
     """Stream of (partition, offset, ingest_ts, key, value) from Parquet message files under ``path``.
 
-    The stream starts from the earliest file; processed files are recorded in the query checkpoint,
-    so a restart neither skips nor repeats a file.
+    With ``starting="earliest"`` the stream reads every message from the first file on. With
+    ``starting="latest"`` it reads only messages the broker appended after this call (ingest_ts later
+    than now), like a Kafka subscription from the latest offset. Processed files are recorded in the
+    query checkpoint, so a restart neither skips nor repeats a file.
     """
+    if starting not in ("earliest", "latest"):
+        raise ValueError("starting must be 'earliest' or 'latest'")
+    start = datetime.now(timezone.utc)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).select(*MESSAGE_COLUMNS)
+    messages = reader.parquet(path).select(*MESSAGE_COLUMNS)
+    if starting == "latest":
+        messages = messages.filter(F.col("ingest_ts") > F.lit(start))
+    return messages
 
 
 def read_message_table(spark: SparkSession, path: str) -> DataFrame:

@@ -105,3 +105,20 @@ def test_start_monitor_runs_until_stopped(spark, scratch):
     finally:
         query.stop()
     assert sorted(map(tuple, spark.read.parquet(f"{out}/result").collect())) == [("mobile", 2), ("tablet", 4)]
+
+
+def test_latest_start_reads_only_new_messages(spark, scratch):
+    source, out = os.path.join(scratch, "in"), os.path.join(scratch, "copy")
+    land(spark, source, "old", [(i, T0, "mobile") for i in range(3)])
+    stream = read_message_files(spark, source, starting="latest")
+    query = start_stream(stream, sink="append_table", mode="append", checkpoint=f"{out}/ck", path=f"{out}/result")
+    try:
+        query.processAllAvailable()
+        # Made-up messages appended by the broker after the start.
+        arrived = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(minutes=5)
+        new = [(0, 100 + i, arrived, "article-activity", b"u", b"{}") for i in range(2)]
+        spark.createDataFrame(new, MESSAGE_SCHEMA).write.parquet(os.path.join(source, "new"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.offset for r in spark.read.parquet(f"{out}/result").collect()) == [100, 101]
