@@ -29,15 +29,16 @@ def decode_messages(messages: DataFrame, keep=("partition", "offset", "ingest_ts
     ``is_json`` false. String fields keep JSON strings exactly and take JSON numbers as text.
     """
     text = utf8_text("value")
-    parsed = F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS)
     body = F.btrim(text, F.lit(" \t\n\r"))
-    is_json = (
-        parsed.isNotNull()
-        & parsed[CORRUPT].isNull()
-        & body.startswith(F.lit("{"))
-        & body.endswith(F.lit("}"))
+    decoded = F.struct(
+        F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS).alias("_d"),
+        (body.startswith(F.lit("{")) & body.endswith(F.lit("}"))).alias("_shape"),
     )
-    staged = messages.select(*keep, parsed.alias("_d"), F.coalesce(is_json, F.lit(False)).alias("is_json"))
+    # A one-row generator keeps later filters on event fields (say, on the event time) above the
+    # parse; otherwise the optimizer copies the parse into the filter and each value is parsed twice.
+    staged = messages.select(*keep, F.inline(F.array(decoded)))
+    is_json = F.coalesce(F.col("_d").isNotNull() & F.col("_d")[CORRUPT].isNull() & F.col("_shape"), F.lit(False))
+    staged = staged.select(*keep, "_d", is_json.alias("is_json"))
     fields = [F.when(F.col("is_json"), F.col("_d")[f]).alias(f) for f in _FIELDS]
     ts = F.when(F.col("is_json"), event_time(F.col("_d")["timestamp"])).alias("timestamp")
     return staged.select(*keep, "is_json", *fields[:2], ts, *fields[2:])
