@@ -30,7 +30,8 @@ STOPWORDS = (
 _WHITE = r"\p{IsWhite_Space}"
 
 # A chapter heading: 'chapter' in any case, white space, then a digit, at the start of a stripped line.
-HEADING_PATTERN = r"(?iU)^chapter\s+\d"
+# Leading white space is allowed, so the test gives the same answer on the raw line.
+HEADING_PATTERN = r"(?iU)^\p{IsWhite_Space}*chapter\s+\d"
 
 # A decimal number: optional sign, digits with an optional fraction, and an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
@@ -82,9 +83,9 @@ def strip_unicode(line: Column | str) -> Column:
     return F.regexp_replace(_col(line), f"^{_WHITE}+|{_WHITE}+\\z", "")
 
 
-def is_heading(stripped: Column | str) -> Column:
-    """True when a stripped line starts a chapter ('Chapter 12', 'CHAPTER\\t3: Title', ...)."""
-    return _col(stripped).rlike(HEADING_PATTERN)
+def is_heading(line: Column | str) -> Column:
+    """True when a line, once stripped, starts a chapter ('Chapter 12', '  CHAPTER\\t3: Title', ...)."""
+    return _col(line).rlike(HEADING_PATTERN)
 
 
 def decimal_number(s: Column | str) -> Column:

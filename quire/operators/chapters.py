@@ -29,8 +29,7 @@ LINE_BLOCK = 4096
 
 def segment_chapters(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     """(book, line_no, line) -> (book, seq, chapter_id, chapter_title, text)."""
-    stripped = lines.select("book", "line_no", strip_unicode("line").alias("s"))
-    flagged = stripped.withColumn("is_head", is_heading("s"))
+    flagged = lines.select("book", "line_no", strip_unicode("line").alias("s"), is_heading("line").alias("is_head"))
 
     # Headings are few (one per chapter); number them once and keep them for the joins below.
     heads = materialize(rank_within(flagged.filter("is_head").select("book", "line_no", "s"), ["book"], "line_no", "seq"))

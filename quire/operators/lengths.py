@@ -53,14 +53,16 @@ def long_word_counts(
 ) -> DataFrame:
     """(keys..., count): tokens longer than ``longer_than`` characters, summed over rows sharing keys.
 
-    Long tokens are counted inside each row's token array, so no row per token is produced.
+    Long tokens are counted inside each row's token array, so no row per token is produced. Groups
+    without long tokens are dropped after the (partial) aggregation: a filter on the per-row count
+    would be pushed down and evaluate the token work twice.
     """
     per_row = F.size(F.filter(tokens("text"), lambda t: F.length(t) > longer_than))
     return (
         chapters.select(*keys, per_row.alias("n"))
-        .filter(F.col("n") > 0)
         .groupBy(*keys)
         .agg(F.sum("n").cast("bigint").alias("count"))
+        .filter(F.col("count") > 0)
     )
 
 
