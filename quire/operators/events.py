@@ -49,6 +49,30 @@ def parse_events(messages: DataFrame) -> DataFrame:
     return decode_messages(messages, keep=("partition", "offset")).drop("is_json")
 
 
+EVENT_COLUMNS = (
+    "partition", "offset", "ingest_ts", "user_id", "article_id", "timestamp", "category", "location",
+    "device_type", "session_id",
+)
+QUARANTINE_COLUMNS = ("partition", "offset", "ingest_ts", "value", "reason")
+
+
+def landing_rows(messages: DataFrame) -> DataFrame:
+    """Every message once, decoded, with ``table`` = 'events' or 'quarantine' for a partitioned write.
+
+    Event rows carry the typed fields; quarantine rows keep the raw value and the reason. One pass
+    parses each value once for both tables.
+    """
+    decoded = decode_messages(messages)
+    untimed = F.col("timestamp").isNull()
+    reason = F.when(F.col("is_json"), F.lit("no_timestamp")).otherwise(F.lit("not_json"))
+    return decoded.select(
+        *EVENT_COLUMNS,
+        F.when(untimed, F.col("value")).alias("value"),
+        F.when(untimed, reason).alias("reason"),
+        F.when(untimed, F.lit("quarantine")).otherwise(F.lit("events")).alias("table"),
+    )
+
+
 def undecodable_messages(messages: DataFrame) -> DataFrame:
     """(partition, offset, ingest_ts, value, reason) for messages without a usable event time.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.operators import events as ev
 from quire.session import work_path
@@ -61,15 +62,19 @@ def suspicious_users(spark: SparkSession, base_dir: str, window: str = "1 minute
 def event_ingest_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land all messages as a typed event table plus a quarantine table; returns the event table.
 
-    Both tables are overwritten as a whole, so rerunning over the same messages gives the same rows.
-    The streaming variant is :func:`quire.streaming.jobs.ingest_stream`.
+    One pass decodes each message once and writes both tables as partitions of one dataset
+    (``table=events`` and ``table=quarantine``), replaced as a whole, so rerunning over the same
+    messages gives the same rows. The streaming variant is :func:`quire.streaming.jobs.ingest_stream`.
     """
     out = out_dir or work_path(spark, "event_ingest_table")
-    decoded = ev.decode_messages(messages(spark, base_dir)).drop("value")
-    landed = decoded.filter("timestamp IS NOT NULL").drop("is_json")
-    landed.write.mode("overwrite").parquet(f"{out}/events")
-    ev.undecodable_messages(messages(spark, base_dir)).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/events")
+    ev.landing_rows(messages(spark, base_dir)).write.mode("overwrite").partitionBy("table").parquet(out)
+    return read_landed(spark, out, "events")
+
+
+def read_landed(spark: SparkSession, path: str, table: str = "events") -> DataFrame:
+    """One table of a landing dataset: 'events' (typed fields) or 'quarantine' (raw value and reason)."""
+    columns = ev.EVENT_COLUMNS if table == "events" else ev.QUARANTINE_COLUMNS
+    return spark.read.parquet(path).filter(F.col("table") == table).select(*columns)
 
 
 def event_lateness(spark: SparkSession, base_dir: str) -> DataFrame:

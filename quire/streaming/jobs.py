@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import events as ev
+from quire.plans.event_jobs import read_landed
 from quire.session import work_path
 from quire.sources.messages import read_message_files
 from quire.streaming.sinks import run_one_trigger_then_stop, run_to_end, start_stream
@@ -100,13 +101,11 @@ def read_messages(spark: SparkSession, source: str, glob: str | None = None, out
 def ingest_stream(spark: SparkSession, source: str, glob: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Land messages as a typed event table and a quarantine table, one folder per trigger.
 
-    A replayed trigger rewrites its own folder, so no row is written twice. Returns the event table.
+    One query decodes each message once; every trigger writes its rows to its own folder, split into
+    ``table=events`` and ``table=quarantine``. A replayed trigger rewrites its own folder, so no row is
+    written twice. Returns the event table.
     """
     out = out_dir or work_path(spark, "event_ingest")
-    stream = message_stream(spark, source, glob)
-    decoded = ev.decode_messages(stream)
-    landed = decoded.filter("timestamp IS NOT NULL").drop("is_json", "value")
-    quarantined = ev.undecodable_messages(stream)
-    run_to_end(landed, "append_table", f"{out}/checkpoint-events", f"{out}/events", mode="append")
-    run_to_end(quarantined, "append_table", f"{out}/checkpoint-quarantine", f"{out}/quarantine", mode="append")
-    return spark.read.parquet(f"{out}/events").drop("batch")
+    rows = ev.landing_rows(message_stream(spark, source, glob))
+    run_to_end(rows, "append_table", f"{out}/checkpoint", f"{out}/landed", mode="append", partition_by=("table",))
+    return read_landed(spark, f"{out}/landed", "events")

@@ -24,9 +24,12 @@ def _overwrite_table(path: str):
     return emit
 
 
-def _batch_folders(path: str):
+def _batch_folders(path: str, partition_by=None):
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        writer = batch.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{path}/batch={batch_id}")
 
     return emit
 
@@ -39,6 +42,7 @@ def start_stream(
     path: str | None = None,
     trigger: str | None = None,
     name: str | None = None,
+    partition_by=None,
 ) -> StreamingQuery:
     """Start ``df`` as a streaming query.
 
@@ -55,7 +59,7 @@ def start_stream(
     elif sink == "table":
         writer = writer.foreachBatch(_overwrite_table(path))
     elif sink == "append_table":
-        writer = writer.foreachBatch(_batch_folders(path))
+        writer = writer.foreachBatch(_batch_folders(path, partition_by))
     elif sink == "memory":
         writer = writer.format("memory")
     else:
@@ -67,9 +71,13 @@ def start_stream(
     return writer.start()
 
 
-def run_to_end(df: DataFrame, sink: str, checkpoint: str, path: str, mode: str = "complete") -> StreamingQuery:
+def run_to_end(
+    df: DataFrame, sink: str, checkpoint: str, path: str, mode: str = "complete", partition_by=None
+) -> StreamingQuery:
     """Process everything available now, from the checkpoint's position, then stop."""
-    query = start_stream(df, sink=sink, mode=mode, checkpoint=checkpoint, path=path, trigger="availableNow")
+    query = start_stream(
+        df, sink=sink, mode=mode, checkpoint=checkpoint, path=path, trigger="availableNow", partition_by=partition_by
+    )
     query.awaitTermination()
     return query
 

@@ -47,3 +47,16 @@ def test_session_estimates_within_bound(spark, data_dir):
         assert joined.filter(F.col("a.active_sessions").isNull() | F.col("e.active_sessions").isNull()).count() == 0
         off = F.abs(F.col("a.active_sessions") - F.col("e.active_sessions"))
         assert joined.filter(off > F.greatest(F.lit(1.0), 0.15 * F.col("e.active_sessions"))).count() == 0
+
+
+def test_landing_puts_every_message_in_exactly_one_table(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "odd")
+    out = str(tmp_path / "landed")
+    events = event_jobs.event_ingest_table(spark, folder, out_dir=out)
+    quarantine = event_jobs.read_landed(spark, out, "quarantine")
+    total = spark.read.parquet(os.path.join(folder, "event_messages.parquet")).count()
+    assert events.count() + quarantine.count() == total
+    undecodable = event_jobs.undecodable_messages(spark, folder)
+    assert sorted(map(tuple, quarantine.collect())) == sorted(map(tuple, undecodable.collect()))
+    again = event_jobs.event_ingest_table(spark, folder, out_dir=out)
+    assert again.count() == events.count()

@@ -5,6 +5,7 @@ import json
 import os
 
 from quire.operators import events as ev
+from quire.plans.event_jobs import read_landed
 from quire.sources.messages import MESSAGE_SCHEMA, read_message_files
 from quire.streaming import jobs
 from quire.streaming.sinks import start_stream
@@ -68,8 +69,8 @@ def test_ingest_stream_splits_events_and_quarantine(spark, scratch):
     bad.write.parquet(os.path.join(source, "bad"))
     landed = jobs.ingest_stream(spark, source, out_dir=out)
     assert landed.count() == 3
-    quarantine = spark.read.parquet(f"{out}/quarantine").collect()
-    assert [(r.partition, r.reason) for r in quarantine] == [(1, "not_json")]
+    quarantine = read_landed(spark, f"{out}/landed", "quarantine").collect()
+    assert [(r.partition, r.reason, r.value) for r in quarantine] == [(1, "not_json", b"{bad")]
 
 
 def test_user_sessions_on_a_stream_close_behind_the_watermark(spark, scratch):
