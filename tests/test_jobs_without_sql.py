@@ -52,11 +52,10 @@ def test_session_estimates_within_bound(spark, data_dir):
 def test_landing_puts_every_message_in_exactly_one_table(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "odd")
     out = str(tmp_path / "landed")
-    events = event_jobs.event_ingest_table(spark, folder, out_dir=out)
+    events = event_jobs.event_ingest_table(spark, folder, out_dir=out).count()
     quarantine = event_jobs.read_landed(spark, out, "quarantine")
     total = spark.read.parquet(os.path.join(folder, "event_messages.parquet")).count()
-    assert events.count() + quarantine.count() == total
+    assert events + quarantine.count() == total
     undecodable = event_jobs.undecodable_messages(spark, folder)
     assert sorted(map(tuple, quarantine.collect())) == sorted(map(tuple, undecodable.collect()))
-    again = event_jobs.event_ingest_table(spark, folder, out_dir=out)
-    assert again.count() == events.count()
+    assert event_jobs.event_ingest_table(spark, folder, out_dir=out).count() == events
