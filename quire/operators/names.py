@@ -51,9 +51,14 @@ def vocabulary(names: DataFrame) -> DataFrame:
     return broadcast_if_small(names.select("word").distinct())
 
 
-def count_vocabulary_words(words: DataFrame, names: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Count rows of ``words`` (keys..., word) whose word is in the vocabulary, per (keys..., word)."""
-    vocab = vocabulary(names)
+def count_vocabulary_words(
+    words: DataFrame, names: DataFrame, keys: tuple[str, ...], vocab: DataFrame | None = None
+) -> DataFrame:
+    """Count rows of ``words`` (keys..., word) whose word is in the vocabulary, per (keys..., word).
+
+    ``vocab`` is the result of :func:`vocabulary` when the caller already has it.
+    """
+    vocab = vocabulary(names) if vocab is None else vocab
     return words.join(vocab, "word", "left_semi").groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -103,7 +108,7 @@ def anchor_mentions_all(chapters: DataFrame, names: DataFrame, keys: tuple[str,
     row_anchors = row_runs.join(broadcast_if_small(run_anchors), "run").select(*keys, "anchor").distinct()
 
     words = chapters.select(*keys, F.explode(F.transform(tokens("text"), clean_token)).alias("word"))
-    row_words = count_vocabulary_words(words, names, keys)
+    row_words = count_vocabulary_words(words, names, keys, vocab)
     return (
         row_anchors.join(row_words, list(keys))
         .filter(F.col("word") != F.col("anchor"))
