@@ -24,15 +24,17 @@ def mean_length(chapters: DataFrame) -> DataFrame:
 def length_profile(chapters: DataFrame) -> DataFrame:
     """(book, chapter, num_words, avg_chapter_length): words by 1-based chapter ordinal per book.
 
-    The ordinal is the rank of row_no within the book; the overall mean is a scalar subquery, so
-    every row carries the same value without a join.
+    Word counts are taken before ranking, so only small columns move in the ranking shuffle. The
+    ordinal is the rank of row_no within the book; the overall mean is a scalar subquery, so every
+    row carries the same value without a join.
     """
     mean = mean_length(chapters).scalar()
-    ranked = rank_within(chapters.select("book", "row_no", "text"), ["book"], "row_no", "chapter")
+    counted = chapters.select("book", "row_no", token_count("text").alias("num_words"))
+    ranked = rank_within(counted, ["book"], "row_no", "chapter")
     return ranked.select(
         "book",
         F.col("chapter").cast("int").alias("chapter"),
-        token_count("text").alias("num_words"),
+        "num_words",
         mean.alias("avg_chapter_length"),
     )
 
