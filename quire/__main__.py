@@ -29,7 +29,8 @@ def jobs() -> dict:
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and name not in READERS and not name.startswith("_") and params[:2] == ["spark", "base_dir"]:
+            is_job = params[:2] == ["spark", "base_dir"] and fn.__module__ == module.__name__
+            if is_job and name not in READERS and not name.startswith("_"):
                 found[name] = fn
     return found
 

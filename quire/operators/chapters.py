@@ -32,7 +32,8 @@ def segment_chapters(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     flagged = lines.select("book", "line_no", strip_unicode("line").alias("s"), is_heading("line").alias("is_head"))
 
     # Headings are few (one per chapter); number them once and keep them for the joins below.
-    heads = materialize(rank_within(flagged.filter("is_head").select("book", "line_no", "s"), ["book"], "line_no", "seq"))
+    headings = flagged.filter("is_head").select("book", "line_no", "s")
+    heads = materialize(rank_within(headings, ["book"], "line_no", "seq"))
     following = heads.select(
         "book", (F.col("seq") - 1).alias("seq"), F.col("line_no").alias("next_head"), F.col("s").alias("next_s")
     )

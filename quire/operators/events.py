@@ -101,7 +101,9 @@ def _flat(df: DataFrame, *cols: str) -> DataFrame:
     )
 
 
-def location_counts(events: DataFrame, category: str = "finance", window: str = "15 minutes", watermark=None) -> DataFrame:
+def location_counts(
+    events: DataFrame, category: str = "finance", window: str = "15 minutes", watermark=None
+) -> DataFrame:
     """(window, location, count) for events of one category (exact, case-sensitive match)."""
     kept = events.filter(F.col("category") == F.lit(category))
     return _windowed(kept, window, watermark).groupBy("window", "location").agg(F.count(F.lit(1)).alias("count"))
@@ -148,7 +150,9 @@ def active_sessions(
     return _flat(out, "location", "active_sessions")
 
 
-def article_spikes(events: DataFrame, window: str = "10 minutes", above: int = 250, ranked: bool = False, watermark=None) -> DataFrame:
+def article_spikes(
+    events: DataFrame, window: str = "10 minutes", above: int = 250, ranked: bool = False, watermark=None
+) -> DataFrame:
     """(window_start, window_end, article_id, view_count): articles with more than ``above`` events."""
     timed = _windowed(events, window, watermark)
     out = timed.groupBy("window", "article_id").agg(F.count(F.lit(1)).alias("view_count")).filter(
@@ -159,7 +163,9 @@ def article_spikes(events: DataFrame, window: str = "10 minutes", above: int = 2
     return _flat(out, "article_id", "view_count")
 
 
-def suspicious_users(events: DataFrame, window: str = "1 minute", above: int = 20, ranked: bool = False, watermark=None) -> DataFrame:
+def suspicious_users(
+    events: DataFrame, window: str = "1 minute", above: int = 20, ranked: bool = False, watermark=None
+) -> DataFrame:
     """(window_start, window_end, user_id, click_count): users with more than ``above`` article events.
 
     Only events with a non-NULL article_id count.
@@ -212,9 +218,12 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
         F.min(F.struct("ingest_ts", "partition", "offset")).alias("_first"),
         F.count(F.lit(1)).alias("deliveries"),
     ).filter(F.col("deliveries") > 1)
-    joined = candidates.join(
-        groups, (candidates["_h"] == groups["_h"]) & candidates["key"].eqNullSafe(groups["key"]) & (candidates["value"] == groups["value"])
+    same = (
+        (candidates["_h"] == groups["_h"])
+        & candidates["key"].eqNullSafe(groups["key"])
+        & (candidates["value"] == groups["value"])
     )
+    joined = candidates.join(groups, same)
     first = F.col("_first")
     is_first = (
         (F.col("ingest_ts") == first["ingest_ts"])

@@ -59,7 +59,9 @@ def agreed_labels(labels: DataFrame, on=("book", "chapter_id"), label: str = "im
     )
 
 
-def attach_labels(features: DataFrame, labels: DataFrame, on=("book", "chapter_id"), label: str = "importance") -> DataFrame:
+def attach_labels(
+    features: DataFrame, labels: DataFrame, on=("book", "chapter_id"), label: str = "importance"
+) -> DataFrame:
     """Features of chapters with one agreed label, the label filled in; keys match exactly."""
     cols = [c for c in features.columns if c != label]
     joined = features.drop(label).join(agreed_labels(labels, on, label), list(on))

@@ -74,7 +74,9 @@ def assemble(df: DataFrame, features=FEATURES, keep=("book", "chapter_id", "chap
     )
 
 
-def forest_pipeline(features=FEATURES, label: str = LABEL, num_trees: int = 8, max_depth: int = 3, seed: int = 42) -> Pipeline:
+def forest_pipeline(
+    features=FEATURES, label: str = LABEL, num_trees: int = 8, max_depth: int = 3, seed: int = 42
+) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     forest = RandomForestClassifier(
         labelCol=label,

@@ -93,7 +93,9 @@ def top_pairs(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     return pairs.top_pairs(proximity_pairs(spark, base_dir), n)
 
 
-def top_pairs_per_book(spark: SparkSession, base_dir: str, n: int = 20, distance: int = 50, above: int = 100) -> DataFrame:
+def top_pairs_per_book(
+    spark: SparkSession, base_dir: str, n: int = 20, distance: int = 50, above: int = 100
+) -> DataFrame:
     """The ``n`` most frequent ordered name pairs within each book (corpus-wide vocabulary)."""
     rows = chapters(spark, base_dir)
     counted = pairs.proximity_pairs(rows, name_vocabulary(rows, above), distance, by=("book",))
