@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.operators import events as ev
 from quire.plans.event_jobs import read_landed
@@ -28,6 +29,49 @@ MONITORS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# The same monitors without sorting or limits, for update output mode with bounded state, and the
+# columns that identify one result row.
+BOUNDED_MONITORS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "finance_locations": lambda e: ev.top_locations(e, "finance", "15 minutes", 10, ranked=False),
+    "device_usage": lambda e: ev.device_usage(e),
+    "active_sessions": lambda e: ev.active_sessions(e, "5 minutes"),
+    "article_spikes": lambda e: ev.article_spikes(e, "10 minutes", 250),
+    "suspicious_users": lambda e: ev.suspicious_users(e, "1 minute", 20),
+}
+MONITOR_KEYS = {
+    "finance_locations": ("window_start", "location"),
+    "device_usage": ("device_type",),
+    "active_sessions": ("window_start", "location"),
+    "article_spikes": ("window_start", "article_id"),
+    "suspicious_users": ("window_start", "user_id"),
+}
+
+
+def start_bounded_monitor(
+    messages: DataFrame, name: str, checkpoint: str, path: str, trigger: str | None = None
+):
+    """Start a monitor in update output mode, so its state stays bounded on an endless stream.
+
+    The watermark (as long as the window) lets Spark drop the state of windows it has passed; events
+    later than that are not counted, the price of bounded state. Each trigger writes the rows it
+    changed to its own folder under ``path``; :func:`read_bounded_monitor` returns the current table.
+    The ranked monitor (top locations) keeps every group here; rank when reading.
+    """
+    return start_stream(
+        BOUNDED_MONITORS[name](ev.parse_events(messages)), sink="append_table", mode="update",
+        checkpoint=checkpoint, path=path, trigger=trigger, name=f"{name}_bounded",
+    )
+
+
+def read_bounded_monitor(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The current result table of a bounded monitor: per key, the row of the latest trigger."""
+    keys = list(MONITOR_KEYS[name])
+    rows = spark.read.parquet(path)
+    values = [c for c in rows.columns if c not in keys and c != "batch"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
+    return latest.select(*keys, "_v.*")
+
+
 def start_monitor(
     messages: DataFrame,
     name: str,

@@ -123,3 +123,28 @@ def test_latest_start_reads_only_new_messages(spark, scratch):
     finally:
         query.stop()
     assert sorted(r.offset for r in spark.read.parquet(f"{out}/result").collect()) == [100, 101]
+
+
+def minute(m, s=0):
+    return T0 + dt.timedelta(minutes=m, seconds=s)
+
+
+def test_bounded_monitor_drops_only_events_behind_the_watermark(spark, scratch):
+    source, out = os.path.join(scratch, "in"), os.path.join(scratch, "bounded")
+    os.makedirs(source)
+    stream = read_message_files(spark, source, max_files_per_trigger=1)
+    query = jobs.start_bounded_monitor(stream, "suspicious_users", checkpoint=f"{out}/ck", path=f"{out}/result")
+    try:
+        land(spark, source, "a", [(i, minute(0, i), "mobile") for i in range(21)])
+        query.processAllAvailable()
+        land(spark, source, "b", [(100 + i, minute(10, i), "mobile") for i in range(22)])
+        query.processAllAvailable()
+        # Made-up late events for minute 0, behind the watermark once minute 10 has been seen.
+        land(spark, source, "c", [(200 + i, minute(0, 30), "mobile") for i in range(5)])
+        query.processAllAvailable()
+        land(spark, source, "d", [(300 + i, minute(10, 40), "mobile") for i in range(3)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(r.window_start, r.click_count) for r in jobs.read_bounded_monitor(spark, "suspicious_users", f"{out}/result").collect()}
+    assert got == {(minute(0), 21), (minute(10), 25)}
