@@ -47,8 +47,12 @@ def frequent_names_per_book(chapters: DataFrame, above: int = 100, stopwords=STO
 
 
 def vocabulary(names: DataFrame) -> DataFrame:
-    """The distinct words of a name table, broadcast when it is small enough."""
-    return broadcast_if_small(names.select("word").distinct())
+    """The words of a name table, broadcast when it is small enough.
+
+    The words feed semi-joins (and joins followed by a distinct), so repeated words need no
+    de-duplicating shuffle first.
+    """
+    return broadcast_if_small(names.select("word"))
 
 
 def count_vocabulary_words(

@@ -177,3 +177,14 @@ def test_pairs_equal_naive_self_join(spark, docs, distance):
 def test_name_test_does_not_accept_trailing_line_separators(spark):
     rows = spark.createDataFrame([("b", 1, "1", "t", "Maren  Maren\u0085 Maren Tobin ")], SCHEMA)
     assert as_set(names.frequent_names(rows, above=0), "word", "count") == {("Maren", 1)}
+
+
+def test_repeated_vocabulary_words_change_nothing(spark, chapters, vocab):
+    doubled = vocab.union(vocab)
+    for op in (
+        lambda v: names.name_mentions(chapters, v),
+        lambda v: names.anchor_mentions(chapters, v, "Ana"),
+        lambda v: names.anchor_mentions_all(chapters, v),
+        lambda v: pairs.proximity_pairs(chapters, v, distance=2),
+    ):
+        assert sorted(map(tuple, op(doubled).collect())) == sorted(map(tuple, op(vocab).collect()))
