@@ -2,8 +2,10 @@
 
 Each job reads the topic (or message files) from the earliest position, decodes values with the
 fixed event schema and keeps its result in a table that is rewritten after every trigger (complete
-output mode, so late events still count). Progress lives in the checkpoint: a stopped job restarted
-with the same checkpoint neither loses nor double-counts a message.
+output mode, so late events still count). The bounded variants run in update mode instead, letting
+the watermark evict old windows, and write changed rows per trigger. Progress lives in the
+checkpoint: a stopped job restarted with the same checkpoint neither loses nor double-counts a
+message.
 """
 
 from __future__ import annotations
