@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import decontamination, host_quality, language_model, near_duplicates, personal_data, source_mix, toxicity
+from quire.llm import (
+    decontamination,
+    host_quality,
+    language_model,
+    licenses,
+    main_text,
+    near_duplicates,
+    personal_data,
+    repeated_passages,
+    source_mix,
+    toxicity,
+)
 from quire.sources.tables import read_table
 
 
@@ -58,3 +69,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     return near_duplicates.find_classes(read_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents name, with the notice found and its place."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more that occur twice in the corpus."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeated(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

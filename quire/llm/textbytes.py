@@ -99,6 +99,17 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(ranged + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
+def hash_windows(data: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the ``width`` bytes from every position that has as many."""
+    n = len(data) - width + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    powers, inverses = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * inverses[:n])
+
+
 def _powers(n: int, kept: dict = {}) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` or more powers of the base and of its inverse modulo 2**64, kept up to 4 million."""
     if len(kept.get("powers", ((), ()))[0]) >= n:
