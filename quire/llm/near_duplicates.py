@@ -6,10 +6,10 @@ its signature, the first dart that hits one of its shingles within its weight, s
 coordinate as often as their weighted similarity. Darts are thrown only up to the time by which every
 coordinate is likely to be hit, which makes long texts no dearer than short ones.
 
-Texts that agree in all coordinates of a band meet. Within a band each text is compared with one leader
-only, the text with most company over all bands, so a group of any size costs one comparison per member.
-Where a band still holds texts of several classes, further rounds with other leaders follow until one
-joins nothing more. Every comparison is exact, on whole texts.
+Texts that agree in all coordinates of a band meet. In a small band all are compared; in a large one each text
+is compared with three leaders, among them the text with most company over all bands, so the cost follows the
+number of texts, not of pairs. Where a band still holds texts of several classes, rounds with other leaders
+follow until one adds less than a thousandth of the links. Every comparison is exact, on whole texts.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from quire.llm.storage import save
 
 SHINGLE = 5
 BANDS, ROWS = 25, 6  # of texts with a similarity of 0.8, 9995 in 10000 pairs share a band
+SMALL = 8  # texts in a band that are all compared with each other
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -164,25 +165,36 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _to_compare(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of different classes to compare: all within small bands, in large ones each text with three leaders."""
+    one, other = members.filter(F.col("size") <= SMALL), members.select(
+        "band", F.col("node").alias("b"), F.col("root").alias("other"))
+    small = one.join(other.filter(F.lit(turn == 0)), "band").filter("node < b").select(F.col("node").alias("a"), "b")
+    large = members.filter(F.col("size") > SMALL)
+    ranks = [F.col("company"), *(F.xxhash64("node", "band", F.lit(2 * turn + k)) for k in (0, 1))]
+    leaders = large.groupBy("band").agg(F.array(*(F.max(F.struct(rank.alias("rank"), "node", "root")) for rank in ranks)).alias("leaders"))
+    led = large.join(leaders, "band").withColumn("leader", F.explode("leaders")).filter(F.col("root") != F.col("leader.root"))
+    return small.unionAll(led.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))).distinct()
+
+
 def text_classes(docs: DataFrame, text: str, threshold: float) -> DataFrame:
     """(node, root) for every text that has near-duplicates other than equal texts."""
     bands = save(_bands(docs, text).dropDuplicates(["node"]), "bands").select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     members = save(bands.join(shared, "band"), "band-members")
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    members = save(members.join(company, "node").select("band", "node", "company", F.col("node").alias("root")), "band-members")
+    members = save(members.join(company, "node").select("band", "size", "node", "company", F.col("node").alias("root")), "band-members")
     links, turn = None, 0
     while True:
-        rank = F.col("company") if not turn else F.xxhash64("node", F.lit(turn))
-        leaders = members.groupBy("band").agg(F.max(F.struct(rank.alias("rank"), "node", "root")).alias("leader"))
-        pairs = members.join(leaders, "band").filter(F.col("root") != F.col("leader.root")).select(
-            F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct()
-        found = _alike(pairs, docs, text, threshold)
+        found = _alike(_to_compare(members, turn), docs, text, threshold)
         links = found if links is None else links.unionAll(found)
         links = save(links, "links")
-        classes, joined = connected(links), links.count()
+        joined = links.count()
         if turn and joined == before:
             return classes
+        classes = connected(links)
+        if turn and joined - before <= joined // 1000:
+            return classes
         # Only bands that still hold texts of different classes can add a link.
         placed = members.drop("root").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
         placed = save(placed, "band-members")
