@@ -8,23 +8,22 @@ from pyspark.sql import functions as F
 # The seven event fields carried in each message's JSON value, in their fixed order.
 EVENT_FIELDS = ("user_id", "article_id", "timestamp", "category", "location", "device_type", "session_id")
 
-CORRUPT = "_corrupt_record"
-
 # The fixed event schema. String fields take JSON strings as they are and JSON numbers as their text;
-# the timestamp is kept as a variant so a JSON number (epoch seconds) can be told from a string.
+# the timestamp is kept as a variant so a JSON number (epoch seconds) can be told from a string. A value is
+# parsed as the only element of an array, which shows whether it is one object and nothing more.
 EVENT_SCHEMA = (
-    "user_id string, article_id string, timestamp variant, category string, location string, "
-    f"device_type string, session_id string, {CORRUPT} string"
+    "array<struct<user_id string, article_id string, timestamp variant, category string, location string, "
+    "device_type string, session_id string>>"
 )
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"allowSingleQuotes": False, "allowNonNumericNumbers": False}
 
 # ISO-8601 date and time with 'T' or a space, optional fraction and optional zone.
 ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
-# Epoch seconds are accepted up to the end of year 9999.
-_MAX_EPOCH_SECONDS = 253402300799
+# A timestamp holds microseconds in 64 bits.
+_MAX_EPOCH_SECONDS = 9223372036853
 
 
 def utf8_text(value: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions.events import CORRUPT, EVENT_SCHEMA, JSON_OPTIONS, event_time, utf8_text
+from quire.functions.events import EVENT_SCHEMA, JSON_OPTIONS, event_time, utf8_text
 
 DEVICES = ("mobile", "desktop", "tablet")
 
@@ -31,14 +31,14 @@ def decode_messages(messages: DataFrame, keep=("partition", "offset", "ingest_ts
     text = utf8_text("value")
     body = F.btrim(text, F.lit(" \t\n\r"))
     decoded = F.struct(
-        F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS).alias("_d"),
+        F.from_json(F.concat(F.lit("["), text, F.lit("]")), EVENT_SCHEMA, JSON_OPTIONS).alias("_d"),
         (body.startswith(F.lit("{")) & body.endswith(F.lit("}"))).alias("_shape"),
     )
     # A one-row generator keeps later filters on event fields (say, on the event time) above the
     # parse; otherwise the optimizer copies the parse into the filter and each value is parsed twice.
     staged = messages.select(*keep, F.inline(F.array(decoded)))
-    is_json = F.coalesce(F.col("_d").isNotNull() & F.col("_d")[CORRUPT].isNull() & F.col("_shape"), F.lit(False))
-    staged = staged.select(*keep, "_d", is_json.alias("is_json"))
+    is_json = F.coalesce((F.size("_d") == 1) & F.get("_d", F.lit(0)).isNotNull() & F.col("_shape"), F.lit(False))
+    staged = staged.select(*keep, F.get("_d", F.lit(0)).alias("_d"), is_json.alias("is_json"))
     fields = [F.when(F.col("is_json"), F.col("_d")[f]).alias(f) for f in _FIELDS]
     ts = F.when(F.col("is_json"), event_time(F.col("_d")["timestamp"])).alias("timestamp")
     return staged.select(*keep, "is_json", *fields[:2], ts, *fields[2:])

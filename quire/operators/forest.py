@@ -126,7 +126,7 @@ def forest_trees(model: PipelineModel, spark) -> DataFrame:
 def predict(model: PipelineModel, df: DataFrame, features=FEATURES) -> DataFrame:
     """Input columns plus probability (of class 1) and prediction (1.0 when probability > 0.5)."""
     scored = model.transform(complete_rows(df, features, None))
-    prob = vector_to_array("probability")[1]
+    prob = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))  # no class 1 among the labels
     return scored.select(
         *df.columns, prob.alias("probability"), F.when(prob > 0.5, 1.0).otherwise(0.0).alias("prediction")
     )
@@ -136,7 +136,7 @@ def auc(df: DataFrame, score: str, label: str = LABEL, by=(), buckets: int = 100
     """(by..., positives, negatives, auc): exact ROC AUC of ``score`` for a 0/1 ``label``.
 
     AUC is the share of (positive, negative) pairs in which the positive scores higher, ties counting
-    half; NULL when a class is missing. Rows are first reduced to one per distinct score. Scores are
+    half; NULL when a class is missing. Without ``by`` there is always one row. Rows are first reduced to one per distinct score. Scores are
     then cut into approximate-quantile buckets, so the running count of higher-scoring positives is a
     small per-bucket prefix sum plus a sort within one bucket, never a sort of everything in one task.
     """
@@ -152,7 +152,7 @@ def auc(df: DataFrame, score: str, label: str = LABEL, by=(), buckets: int = 100
     )
     probs = [i / buckets for i in range(1, buckets)]
     edges = per_score.groupBy(*grp).agg(F.percentile_approx("_s", probs, 10 * buckets).alias("_edges"))
-    bucketed = per_score.join(edges, grp).withColumn(
+    bucketed = per_score.join(F.broadcast(edges), grp).withColumn(
         "_b", F.size(F.filter("_edges", lambda e: e < F.col("_s")))
     )
     higher_buckets = Window.partitionBy(*grp).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -164,7 +164,7 @@ def auc(df: DataFrame, score: str, label: str = LABEL, by=(), buckets: int = 100
     higher_in_bucket = Window.partitionBy(*grp, "_b").orderBy(F.col("_s").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    contrib = bucketed.join(per_bucket, [*grp, "_b"]).select(
+    contrib = bucketed.join(F.broadcast(per_bucket), [*grp, "_b"]).select(
         *grp,
         "_p",
         "_n",
@@ -173,9 +173,9 @@ def auc(df: DataFrame, score: str, label: str = LABEL, by=(), buckets: int = 100
             * (F.col("_above") + F.coalesce(F.sum("_p").over(higher_in_bucket), F.lit(0)) + 0.5 * F.col("_p"))
         ).alias("_wins"),
     )
-    out = contrib.groupBy(*grp).agg(
-        F.sum("_p").cast("bigint").alias("positives"),
-        F.sum("_n").cast("bigint").alias("negatives"),
+    out = contrib.groupBy(*by).agg(
+        F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("positives"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("negatives"),
         F.sum("_wins").alias("_wins"),
     )
     out = out.select(

@@ -59,7 +59,8 @@ def long_word_counts(
     without long tokens are dropped after the (partial) aggregation: a filter on the per-row count
     would be pushed down and evaluate the token work twice.
     """
-    per_row = F.size(F.filter(tokens("text"), lambda t: F.length(t) > longer_than))
+    per_row = F.when(F.col("text").isNull(), 0).otherwise(
+        F.size(F.filter(tokens("text"), lambda t: F.length(t) > longer_than)))
     return (
         chapters.select(*keys, per_row.alias("n"))
         .groupBy(*keys)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import STOPWORDS, clean_token, is_name_token, tokens
-from quire.session import broadcast_if_small, materialize
+from quire.session import materialize
 
 CHAPTER_KEYS = ("book", "row_no")
 
@@ -47,12 +47,12 @@ def frequent_names_per_book(chapters: DataFrame, above: int = 100, stopwords=STO
 
 
 def vocabulary(names: DataFrame) -> DataFrame:
-    """The words of a name table, broadcast when it is small enough.
+    """The words of a name table, for the joins that look for them.
 
     The words feed semi-joins (and joins followed by a distinct), so repeated words need no
     de-duplicating shuffle first.
     """
-    return broadcast_if_small(names.select("word"))
+    return names.select("word")
 
 
 def count_vocabulary_words(
@@ -109,7 +109,7 @@ def anchor_mentions_all(chapters: DataFrame, names: DataFrame, keys: tuple[str,
     # Only runs containing some anchor survive: a small table, kept and broadcast under the size check
     # so the large per-row run table is joined without a shuffle.
     run_anchors = materialize(subs.join(lowered, "sub").select("run", "anchor").distinct())
-    row_anchors = row_runs.join(broadcast_if_small(run_anchors), "run").select(*keys, "anchor").distinct()
+    row_anchors = row_runs.join(run_anchors, "run").select(*keys, "anchor").distinct()
 
     words = chapters.select(*keys, F.explode(F.transform(tokens("text"), clean_token)).alias("word"))
     row_words = count_vocabulary_words(words, names, keys, vocab)

@@ -141,17 +141,16 @@ def frequent_names_report(spark: SparkSession, base_dir: str, out_dir: str | Non
 def chapter_length_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save tokens per chapter as CSV to a new path (failing if it exists) and report the mean length.
 
-    The mean is written beside the per-chapter file, in ``<out>-mean``, and logged.
+    The mean is taken from the saved file and logged.
     """
     out = out_dir or work_path(spark, "chapter_length_report")
     rows = chapters(spark, base_dir)
     write_csv(lengths.chapter_lengths(rows), out, mode="errorifexists")
-    write_csv(lengths.mean_length(rows), out + "-mean", mode="errorifexists")
-    mean = read_csv(spark, out + "-mean", schema="avg_chapter_length double").first()
-    log.info("mean chapter length: %s", mean["avg_chapter_length"] if mean else None)
-    return read_csv(
+    saved = read_csv(
         spark, out, schema="book string, row_no int, chapter_id string, chapter_title string, num_words int"
     )
+    log.info("mean chapter length: %s", saved.agg(F.avg("num_words")).first()[0])
+    return saved
 
 
 def anchor_names_report(

@@ -1,4 +1,4 @@
-"""Streaming jobs over the message files of a table folder (``event_messages*.parquet``).
+"""Streaming jobs over the message table of a folder (``event_messages.parquet``, a file or a folder of files).
 
 On a cluster fed by the broker, the same jobs run on :func:`quire.sources.messages.read_kafka`.
 """
@@ -7,41 +7,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.sources.tables import table_path
 from quire.streaming import jobs
 
-MESSAGE_FILES = "event_messages*.parquet"
-
 
 def finance_locations_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Continuously rank the ten busiest (15-minute window, location) pairs for finance events."""
-    return jobs.monitor(spark, "finance_locations", base_dir, MESSAGE_FILES, out_dir)
+    return jobs.monitor(spark, "finance_locations", table_path(base_dir, "event_messages"), out_dir=out_dir)
 
 
 def device_usage_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Continuously count events per allowed device type."""
-    return jobs.monitor(spark, "device_usage", base_dir, MESSAGE_FILES, out_dir)
+    return jobs.monitor(spark, "device_usage", table_path(base_dir, "event_messages"), out_dir=out_dir)
 
 
 def active_sessions_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Continuously estimate distinct sessions per five-minute window and location."""
-    return jobs.monitor(spark, "active_sessions", base_dir, MESSAGE_FILES, out_dir)
+    return jobs.monitor(spark, "active_sessions", table_path(base_dir, "event_messages"), out_dir=out_dir)
 
 
 def article_spikes_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Continuously flag articles with more than 250 events in a ten-minute window."""
-    return jobs.monitor(spark, "article_spikes", base_dir, MESSAGE_FILES, out_dir)
+    return jobs.monitor(spark, "article_spikes", table_path(base_dir, "event_messages"), out_dir=out_dir)
 
 
 def suspicious_users_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Continuously flag users with more than 20 article events in a one-minute window."""
-    return jobs.monitor(spark, "suspicious_users", base_dir, MESSAGE_FILES, out_dir)
+    return jobs.monitor(spark, "suspicious_users", table_path(base_dir, "event_messages"), out_dir=out_dir)
 
 
 def read_message_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the messages as a stream from the earliest position into a table, each exactly once."""
-    return jobs.read_messages(spark, base_dir, MESSAGE_FILES, out_dir)
+    return jobs.read_messages(spark, table_path(base_dir, "event_messages"), out_dir=out_dir)
 
 
 def event_ingest_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming landing of typed events plus quarantine; returns the event table."""
-    return jobs.ingest_stream(spark, base_dir, MESSAGE_FILES, out_dir)
+    return jobs.ingest_stream(spark, table_path(base_dir, "event_messages"), out_dir=out_dir)

@@ -1,8 +1,7 @@
-"""Session-level helpers: the shared checkpoint folder, output folders and size-checked broadcasts.
+"""Session-level helpers: the shared checkpoint folder, and output folders.
 
 Jobs never invent a machine-local folder. Checkpoints and job outputs live under the folder the
-cluster names in ``spark.checkpoint.dir`` (read from the session), or under the session's warehouse
-folder when no checkpoint folder is configured; callers may pass explicit paths.
+cluster names in ``spark.checkpoint.dir`` (read from the session); callers may pass explicit paths.
 """
 
 from __future__ import annotations
@@ -11,10 +10,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows a side may have before it is no longer broadcast; beyond it the join shuffles both sides.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -36,41 +31,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs: the checkpoint folder, else the session's warehouse folder."""
-    folder = checkpoint_dir(spark)
-    if folder is not None:
-        return folder
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-
-
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder for one run of a job, under :func:`work_root`."""
-    return f"{work_root(spark)}/quire-work/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder for one run of a job, under the checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark)}/quire-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    Uses a reliable checkpoint in the shared folder when one is configured, so a lost executor does
-    not force recomputation from the source; otherwise keeps a memory-and-disk copy.
+    The checkpoint lies in the shared folder, so a lost executor does not force recomputation from the source.
     """
-    spark = df.sparkSession
+    ensure_checkpoint_dir(df.sparkSession)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint_dir(spark) is None:
-        kept.count()
-        return kept
     # A reliable checkpoint writes the data in a second job; reading it from the persisted copy
     # keeps the input from being computed twice.
-    ensure_checkpoint_dir(spark)
     saved = kept.checkpoint(eager=True)
     kept.unpersist()
     return saved
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger inputs are left to a shuffle join.
-
-    ``df`` should already be materialized (see :func:`materialize`) so the count is cheap.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

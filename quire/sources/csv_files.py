@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NULL_MARK = "\\N"
+EMPTY_KEY = "\\empty"
 
 _WRITE = {
     "header": True,
@@ -62,7 +63,9 @@ def write_csv_per_key(
     Rows are hash-partitioned on the key so each value's rows are written by one task into one file.
     Every field is quoted (so edge spaces survive any reader) except NULL, written as the marker.
     """
-    laid_out = df.repartition(key).sortWithinPartitions(key, *order).select(key, *columns)
+    # An empty folder name would be read as NULL, so it is written as a mark, and keys like the mark are escaped.
+    name = F.when(F.col(key) == "", EMPTY_KEY).when(F.col(key).startswith("\\"), F.concat(F.lit("\\"), key)).otherwise(F.col(key))
+    laid_out = df.withColumn(key, name).repartition(key).sortWithinPartitions(key, *order).select(key, *columns)
     opts = dict(_WRITE, nullValue=NULL_MARK, quoteAll=True)
     opts.update(options)
     laid_out.write.mode(mode).partitionBy(key).options(**opts).csv(path)
@@ -79,8 +82,9 @@ def read_csv_per_key(spark: SparkSession, path: str, key: str, columns, position
         key, *columns, F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id")
     )
     firsts = raw.groupBy("_file").agg(F.min("_id").alias("_first_id"))
+    name = F.when(F.col(key) == EMPTY_KEY, "").when(F.col(key).startswith("\\"), F.expr(f"substring(`{key}`, 2)")).otherwise(F.col(key))
     return raw.join(firsts, "_file").select(
-        key,
+        name.alias(key),
         (F.col("_id") - F.col("_first_id") + 1).cast("int").alias(position),
         *columns,
     )

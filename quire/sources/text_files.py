@@ -16,16 +16,18 @@ def read_lines(spark: SparkSession, path: str, book: str | None = None, **option
     """(book, line_no, line): line_no is the 1-based line number within each file.
 
     ``book`` names the column that identifies a book (for example a partition column of the folder
-    layout); by default it is the file path. Lines end at LF, CRLF or CR; the line keeps tabs,
-    no-break spaces and edge spaces.
+    layout); by default it is the file path. Book names stay strings, also where they
+    look like numbers. Lines end at LF or CRLF; the line keeps tabs, no-break spaces, edge spaces and any
+    CR within it.
     """
     name = F.col(book) if book else F.col("_metadata.file_path")
-    raw = spark.read.options(**options).text(path).select(
+    schema = f"value string, `{book}` string" if book else "value string"
+    raw = spark.read.schema(schema).options(**{"lineSep": "\n"} | options).text(path).select(
         F.col("_metadata.file_path").alias("_file"),
         name.alias("book"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
     splits = raw.groupBy("_file", "block_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id")

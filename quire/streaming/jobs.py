@@ -21,13 +21,13 @@ from quire.session import work_path
 from quire.sources.messages import read_message_files
 from quire.streaming.sinks import run_one_trigger_then_stop, run_to_end, start_stream
 
-# Streaming forms of the monitoring aggregates, in complete output mode.
+# Streaming forms of the monitoring aggregates, in complete output mode, busiest rows first.
 MONITORS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "finance_locations": lambda e: ev.top_locations(e, "finance", "15 minutes", 10),
-    "device_usage": lambda e: ev.device_usage(e),
-    "active_sessions": lambda e: ev.active_sessions(e, "5 minutes"),
-    "article_spikes": lambda e: ev.article_spikes(e, "10 minutes", 250),
-    "suspicious_users": lambda e: ev.suspicious_users(e, "1 minute", 20),
+    "device_usage": lambda e: ev.device_usage(e, ranked=True),
+    "active_sessions": lambda e: ev.active_sessions(e, "5 minutes", ranked=True),
+    "article_spikes": lambda e: ev.article_spikes(e, "10 minutes", 250, ranked=True),
+    "suspicious_users": lambda e: ev.suspicious_users(e, "1 minute", 20, ranked=True),
 }
 
 

@@ -82,21 +82,20 @@ def run_to_end(
     return query
 
 
-def run_one_trigger_then_stop(df: DataFrame, sink: str, checkpoint: str, path: str, mode: str = "complete", timeout: float = 300.0) -> int:
+def run_one_trigger_then_stop(df: DataFrame, sink: str, checkpoint: str, path: str, mode: str = "complete") -> int:
     """Start the query, wait until it has committed at least one trigger with data, then stop it.
 
     Returns the id of the last committed batch.
     """
     query = start_stream(df, sink=sink, mode=mode, checkpoint=checkpoint, path=path, trigger="1 second")
-    deadline = time.monotonic() + timeout
     try:
-        while time.monotonic() < deadline:
+        while query.isActive:
             if query.exception() is not None:
                 raise query.exception()
             progress = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
             if progress:
                 return int(progress[-1]["batchId"])
             time.sleep(0.2)
-        raise TimeoutError("no trigger committed before the timeout")
+        raise query.exception() or RuntimeError("the query ended before it committed a trigger")
     finally:
         query.stop()

@@ -17,20 +17,13 @@ def strip(s):
 
 
 def segment_directly(lines):
-    """One book, line by line: the rules of segment_chapters written as a loop."""
-    out, current = [], None
-    for i, raw in enumerate(lines):
-        s = strip(raw)
-        if HEADING.match(s):
-            if current:
-                out.append(current)
-            title = strip(lines[i + 1]) if i + 1 < len(lines) else ""
-            current = [len(out) + 1, strip(s.replace("Chapter", "")), title, []]
-        elif current is not None:
-            current[3].append(s)
-    if current:
-        out.append(current)
-    return [(seq, cid, title, " ".join(body)) for seq, cid, title, body in out]
+    """Chapters of one book as the slices between neighbouring heading lines."""
+    clean = [strip(line) for line in lines]
+    headings = [n for n, line in enumerate(clean) if HEADING.match(line)]
+    return [
+        (seq, strip(clean[at].replace("Chapter", "")), "".join(clean[at + 1 : at + 2]), " ".join(clean[at + 1 : end]))
+        for seq, (at, end) in enumerate(zip(headings, [*headings[1:], len(clean)]), start=1)
+    ]
 
 
 def run(spark, books, block=4096):

@@ -172,3 +172,12 @@ def test_session_activity(spark):
     got = {r.session_id: (r.user_id, r.first_event, r.last_event, r.events, r.articles)
            for r in ev.session_activity(events(spark, rows)).collect()}
     assert got == {"s1": ("u", at(0), at(9), 4, 2), "s2": ("v", None, None, 1, 1)}
+
+
+def test_only_one_json_object_per_message_is_accepted(spark):
+    # Made-up values: two objects, trailing text, single quotes, a bare NaN, an array, and two valid ones.
+    values = ['{"user_id":"u1"}{"user_id":"u2"}', '{"user_id":"u1"} junk }', "{'user_id':'u1'}", '{"user_id":NaN}',
+              '[{"user_id":"u1"}]', '{"user_id":"u1"},{"user_id":"u2"}', ' {"user_id":"u1"} ', '{"user_id":7,"x":{"y":[1]}}']
+    rows = [(0, i, v.encode()) for i, v in enumerate(values)]
+    got = ev.parse_events(spark.createDataFrame(rows, "partition int, offset bigint, value binary")).orderBy("offset").collect()
+    assert [r.user_id for r in got] == [None] * 6 + ["u1", "7"]

@@ -30,9 +30,7 @@ def test_auc_equals_pair_count(spark, rows):
     df = spark.createDataFrame(rows or [(0.0, None)], "score double, importance int")
     got = forest.auc(df, "score", buckets=3).collect()
     expected = brute_auc([(s, y) for s, y in rows if y is not None])
-    if not got:
-        assert expected is None
-        return
+    assert len(got) == 1
     assert got[0].positives == sum(1 for _, y in rows if y == 1)
     assert got[0].negatives == sum(1 for _, y in rows if y == 0)
     assert (got[0].auc is None and expected is None) or got[0].auc == pytest.approx(expected)
@@ -110,3 +108,9 @@ def test_random_method_keeps_every_row_once(spark):
     assert out.count() == 500
     assert out.select("chapter_id").distinct().count() == 500
     assert {r.split for r in out.select("split").distinct().collect()} <= set(forest.SPLITS)
+
+
+def test_forest_with_one_class_gives_probability_zero(spark):
+    rows = spark.createDataFrame([(float(i), 0) for i in range(20)], "x double, importance int")
+    model = forest.train_forest(rows, features=["x"])
+    assert {(r.probability, r.prediction) for r in forest.predict(model, rows, features=["x"]).collect()} == {(0.0, 0.0)}

@@ -1,9 +1,9 @@
-"""Session helpers: kept intermediate tables, size-checked broadcasts and job folders."""
+"""Session helpers: kept intermediate tables, and job folders."""
 
 import contextlib
 import io
 
-from quire.session import broadcast_if_small, checkpoint_dir, materialize, work_path
+from quire.session import checkpoint_dir, materialize, work_path
 
 
 def plan(df, mode="simple"):
@@ -20,19 +20,6 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark):
     assert "Filter" not in plan(kept, "extended").split("== Optimized Logical Plan ==")[1]
 
 
-def test_broadcast_only_under_the_row_limit(spark):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = big.join(broadcast_if_small(small, max_rows=10), "k")
-        assert "BroadcastHashJoin" in plan(hinted)
-        plain = big.join(broadcast_if_small(small, max_rows=9), "k")
-        assert "BroadcastHashJoin" not in plan(plain)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_work_paths_are_fresh_folders_under_the_checkpoint_folder(spark):
     a, b = work_path(spark, "job"), work_path(spark, "job")
     assert a != b

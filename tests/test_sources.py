@@ -107,3 +107,19 @@ def test_book_export_files_read_back_with_a_standard_reader(spark, data_dir, scr
         assert rows[1:] == [fields for _, fields in sorted(expected[book])]
     again = book_jobs.read_book_chapter_export(spark, out)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, chapters.collect()))
+
+
+def test_book_names_and_line_ends_survive_files(spark, scratch):
+    for book, text in (("007", "one\rtwo\nthree\r\n"), ("1984", "four\n")):
+        os.makedirs(os.path.join(scratch, "books", f"book={book}"))
+        with open(os.path.join(scratch, "books", f"book={book}", "b.txt"), "w", newline="") as f:
+            f.write(text)
+    got = sorted(map(tuple, read_lines(spark, os.path.join(scratch, "books"), book="book").collect()))
+    assert got == [("007", 1, "one\rtwo"), ("007", 2, "three"), ("1984", 1, "four")]
+
+
+def test_empty_book_name_survives_csv(spark, scratch):
+    rows = spark.createDataFrame([("", 1, "a"), ("\\x", 1, "b"), ("c", 1, None)], "book string, row_no int, text string")
+    write_csv_per_key(rows, os.path.join(scratch, "csv"), "book", ["row_no"], ["text"])
+    got = read_csv_per_key(spark, os.path.join(scratch, "csv"), "book", ["text"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, rows.collect()))

@@ -148,3 +148,23 @@ def test_bounded_monitor_drops_only_events_behind_the_watermark(spark, scratch):
         query.stop()
     got = {(r.window_start, r.click_count) for r in jobs.read_bounded_monitor(spark, "suspicious_users", f"{out}/result").collect()}
     assert got == {(minute(0), 21), (minute(10), 25)}
+
+
+def test_message_tables_stream_as_a_file_a_folder_and_a_partitioned_folder(spark, scratch):
+    land(spark, scratch, "plain", [(i, T0, "mobile") for i in range(6)])
+    table = spark.read.parquet(os.path.join(scratch, "plain"))
+    table.write.partitionBy("partition").parquet(os.path.join(scratch, "parted"))
+    file = next(os.path.join(scratch, "plain", f) for f in os.listdir(os.path.join(scratch, "plain")) if f.endswith(".parquet"))
+    expected = sorted((r.partition, r.offset) for r in table.collect())
+    for k, place in enumerate((file, os.path.join(scratch, "plain"), os.path.join(scratch, "parted"))):
+        copied = jobs.read_messages(spark, place, out_dir=os.path.join(scratch, f"out{k}"))
+        assert sorted((r.partition, r.offset) for r in copied.collect()) == expected
+
+
+def test_latest_start_is_kept_across_restarts(spark, scratch):
+    source, mark = os.path.join(scratch, "in"), os.path.join(scratch, "start")
+    land(spark, source, "old", [(0, T0, "mobile")])
+    read_message_files(spark, source, starting="latest", start_folder=mark)
+    first = spark.read.text(mark).first()[0]
+    read_message_files(spark, source, starting="latest", start_folder=mark)
+    assert spark.read.text(mark).first()[0] == first
