@@ -77,6 +77,7 @@ class BenchmarkIndex:
         weights = self.weigh(shingles)
         shared = np.concatenate(([0.0], np.cumsum(np.where(common, weights, 0))))
         total = np.concatenate(([0.0], np.cumsum(weights)))
+        repeat = _next_repeats(shingles)
         for n, items in self.by_words.items():
             width = n - SHINGLE + 1
             if width > len(shingles):
@@ -84,7 +85,7 @@ class BenchmarkIndex:
             part = shared[width:] - shared[:-width]
             # Repeated shingles count once in the similarity, so only windows without them can be ruled out here.
             starts = np.flatnonzero((part > 0) & (part >= self.threshold * (total[width:] - total[:-width]) - 1e-6)
-                                    | (part > 0) & _repeats(shingles, width))
+                                    | (part > 0) & (repeat[: len(part)] < np.arange(width, width + len(part))))
             if not len(starts):
                 continue
             prints = _fingerprints(shingles, weights, starts, width)
@@ -115,14 +116,13 @@ def _low(keys: np.ndarray) -> np.ndarray:
     return (keys & np.uint64((1 << 20) - 1)).astype(np.int64)
 
 
-def _repeats(shingles: np.ndarray, width: int) -> np.ndarray:
-    """Whether the window of ``width`` shingles from each start holds one of them twice."""
-    order = np.lexsort((np.arange(len(shingles)), shingles))
+def _next_repeats(shingles: np.ndarray) -> np.ndarray:
+    """For each position, where the first shingle lies that has occurred since that position."""
+    order = np.argsort(shingles, kind="stable")
     same = shingles[order][1:] == shingles[order][:-1]
     following = np.full(len(shingles), 2 * len(shingles))
-    following[order[:-1][same]] = order[1:][same]  # where the same shingle comes next
-    nearest = np.minimum.accumulate(following[::-1])[::-1]
-    return nearest[: len(shingles) - width + 1] < np.arange(len(shingles) - width + 1) + width
+    following[order[:-1][same]] = order[1:][same]
+    return np.minimum.accumulate(following[::-1])[::-1]
 
 
 def _fingerprints(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -136,7 +136,12 @@ def _fingerprints(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray,
 
 
 def _within_radius(windows: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """All (window, item) pairs whose fingerprints differ in at most the radius, found by equal blocks."""
+    """All (window, item) pairs whose fingerprints differ in at most the radius, found by equal blocks.
+
+    For a few items, looking at all of them costs less than their blocks and finds the same.
+    """
+    if len(items) <= 64:
+        return np.argwhere(np.bitwise_count(windows[:, None] ^ items) <= _RADIUS)
     edges = np.linspace(0, _BITS, _RADIUS + 2).astype(int)
     pairs = []
     for low, high in zip(edges[:-1], edges[1:]):
