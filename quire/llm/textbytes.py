@@ -22,7 +22,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _RANDOM = np.random.Generator(np.random.PCG64(20240607))
-_BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -134,10 +134,13 @@ def shingle_hashes(word_hashes: np.ndarray, first_word: np.ndarray, size: int) -
     n = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     owner = np.repeat(np.arange(len(counts)), n)
     at = first_word[:-1][owner] + np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
-    have = counts[owner]
-    total = np.zeros(len(owner), np.uint64)
+    padded = np.append(word_hashes, np.zeros(size, np.uint64))
+    total = np.zeros(len(word_hashes), np.uint64)
     for j in range(size):
-        inside = j < have
-        word = word_hashes[np.where(inside, at + j, at)]
-        total = np.where(inside, mix(total + word + np.uint64(j + 1)), total)
+        total += padded[j : j + len(total)] * _BYTE_CODES[j]
+    total = total[at]
+    for i in np.flatnonzero(counts[owner] < size):  # the words of the next text do not count
+        own = word_hashes[at[i] : at[i] + counts[owner[i]]]
+        total[i] = (own * _BYTE_CODES[: len(own)]).sum(dtype=np.uint64)
+    total = mix(total)
     return total, owner
