@@ -62,7 +62,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled documents of four folds in five."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out"))
     labels = read_table(spark, folder, "labels").filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    model = toxicity.train(docs.filter(~F.col("held_out")), labels.filter(fold("doc_id", 5) != 0))
     return toxicity.score(docs, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -212,24 +212,30 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.worst_words(Letters(texts)) * self.slope + self.offset).clip(-30, 30)))
 
 
-def labelled_sample(docs: DataFrame, text: str, label: str, per_label: int, longest: int) -> DataFrame:
-    """At most ``per_label`` texts of each label, chosen by hash from different texts of up to ``longest`` characters."""
-    usable = docs.filter(F.col(text).isNotNull() & (F.length(text) <= longest)).select(
-        F.col(text).alias("text"), (F.col(label) > 0).cast("int").alias("label")).filter("label is not null")
-    some = [usable.filter(F.col("label") == value).orderBy(F.xxhash64("text"), "text").limit(per_label) for value in (0, 1)]
-    return some[0].unionAll(some[1]).distinct()
+def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, per_label: int,
+                    longest: int) -> DataFrame:
+    """At most ``per_label`` different texts of each label, chosen by hash from texts of up to ``longest`` characters.
+
+    Only ids and hashes are shuffled; the few chosen ids then go to the texts.
+    """
+    hashes = docs.filter(F.length(text) <= longest).select(doc_id, F.xxhash64(text).alias("_hash"))
+    usable = hashes.join(labels.select(doc_id, (F.col(label) > 0).cast("int").alias("label")), doc_id).filter("label is not null")
+    usable = usable.dropDuplicates(["_hash"])
+    some = [usable.filter(F.col("label") == value).orderBy("_hash").limit(per_label) for value in (0, 1)]
+    chosen = F.broadcast(some[0].unionAll(some[1]))
+    return docs.withColumn("_hash", F.xxhash64(text)).join(chosen, [doc_id, "_hash"]).select(F.col(text).alias("text"), "label").distinct()
 
 
-def train(docs: DataFrame, text: str = "text", label: str = "toxic", per_label: int = 1500,
-          longest: int = 20_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
+          per_label: int = 1500, longest: int = 20_000) -> ToxicityModel:
     """Fit a model to labelled texts: a bounded sample of ``per_label`` whole texts each, toxic (1) and clean (0).
 
-    Texts over ``longest`` characters are left out of the sample, never cut. Without texts of both labels
-    the model finds nothing toxic.
+    ``labels`` has one row per ``doc_id``. Texts over ``longest`` characters are left out of the sample, never
+    cut. Without texts of both labels the model finds nothing toxic.
     """
-    rows = sorted(map(tuple, labelled_sample(docs, text, label, per_label, longest).collect()))
+    rows = sorted(map(tuple, labelled_sample(docs, labels, doc_id, text, label, per_label, longest).collect()))
     model = ToxicityModel([r[0] for r in rows], [r[1] for r in rows])
-    share, sampled = docs.agg(F.avg((F.col(label) > 0).cast("int"))).first()[0], np.mean([r[1] for r in rows] or [0])
+    share, sampled = labels.agg(F.avg((F.col(label) > 0).cast("int"))).first()[0], np.mean([r[1] for r in rows] or [0])
     if share and 0 < share < 1 and 0 < sampled < 1:  # the sample has more toxic texts than the corpus
         model.offset += np.log(share / (1 - share)) - np.log(sampled / (1 - sampled))
     return model
