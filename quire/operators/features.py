@@ -66,3 +66,10 @@ def attach_labels(
     cols = [c for c in features.columns if c != label]
     joined = features.drop(label).join(agreed_labels(labels, on, label), list(on))
     return joined.select(*cols, label)
+
+
+def labelled_chapter_features(chapters: DataFrame, labels: DataFrame, label: str = "importance") -> DataFrame:
+    """Features of the chapters with one agreed label; texts without a label are never counted."""
+    return chapter_features(attach_labels(chapters, labels, label=label), keys=(*ROW_COLUMNS, label)).select(
+        *ROW_COLUMNS, *(t.lower() for t in DEFAULT_TERMS), *STAT_COLUMNS, label
+    )

@@ -2,13 +2,13 @@
 
 Names are matched on raw tokens: a capitalised non-stopword token ('Maren,' and 'MAREN' are not
 'Maren'). The vocabulary of frequent names feeds the mention, anchor and pair operators; it is small
-relative to the text, so it is counted once and broadcast when under the row limit, otherwise the
-joins shuffle on the word.
+relative to the text, so it is counted once. Only tokens that look like names become rows for the joins
+with it; a vocabulary of other words is passed with ``names_only=False``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import STOPWORDS, clean_token, is_name_token, tokens
@@ -66,25 +66,35 @@ def count_vocabulary_words(
     return words.join(vocab, "word", "left_semi").groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def name_mentions(chapters: DataFrame, names: DataFrame, keys: tuple[str, ...] = CHAPTER_KEYS) -> DataFrame:
+def candidates(words: Column, names_only: bool = True) -> Column:
+    """The words of an array that a vocabulary can hold: name tokens, or all words."""
+    return F.filter(words, lambda w: is_name_token(w, ())) if names_only else words
+
+
+def name_mentions(
+    chapters: DataFrame, names: DataFrame, keys: tuple[str, ...] = CHAPTER_KEYS, names_only: bool = True
+) -> DataFrame:
     """(keys..., word, mentions): raw tokens equal to each vocabulary word, per chapter row."""
-    words = chapters.select(*keys, F.explode(tokens("text")).alias("word"))
+    words = chapters.select(*keys, F.explode(candidates(tokens("text"), names_only)).alias("word"))
     return count_vocabulary_words(words, names, keys).withColumnRenamed("count", "mentions")
 
 
-def anchor_mentions(chapters: DataFrame, names: DataFrame, anchor: str = "Maren") -> DataFrame:
+def anchor_mentions(
+    chapters: DataFrame, names: DataFrame, anchor: str = "Maren", names_only: bool = True
+) -> DataFrame:
     """(word, count): vocabulary words in rows whose lower-cased text contains the anchor.
 
     Tokens lose every character outside [A-Za-z0-9_] before matching; the anchor itself is excluded.
     """
     rows = chapters.filter(F.lower("text").contains(anchor.lower()))
-    words = rows.select(F.explode(F.transform(tokens("text"), clean_token)).alias("word")).filter(
-        F.col("word") != F.lit(anchor)
-    )
+    cleaned = candidates(F.transform(tokens("text"), clean_token), names_only)
+    words = rows.select(F.explode(cleaned).alias("word")).filter(F.col("word") != F.lit(anchor))
     return count_vocabulary_words(words, names, ())
 
 
-def anchor_mentions_all(chapters: DataFrame, names: DataFrame, keys: tuple[str, ...] = CHAPTER_KEYS) -> DataFrame:
+def anchor_mentions_all(
+    chapters: DataFrame, names: DataFrame, keys: tuple[str, ...] = CHAPTER_KEYS, names_only: bool = True
+) -> DataFrame:
     """(anchor, word, count): :func:`anchor_mentions` for every vocabulary word taken as anchor.
 
     A lower-cased anchor ([a-z]+) can only occur inside a maximal run of [a-z] in the lower-cased text.
@@ -101,17 +111,18 @@ def anchor_mentions_all(chapters: DataFrame, names: DataFrame, keys: tuple[str,
     row_runs = chapters.select(
         *keys, F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0))).alias("run")
     ).filter(F.length("run") >= lengths[0])
-    # Every substring of a run that is as long as some vocabulary word: one row per start position.
-    starts = row_runs.select("run").distinct().select("run", F.posexplode(F.split("run", "")).alias("at", "_c"))
-    subs = starts.select(
-        "run", F.explode(F.array(*[F.substring("run", F.col("at") + 1, n) for n in lengths])).alias("sub")
-    )
-    # Only runs containing some anchor survive: a small table, kept and broadcast under the size check
-    # so the large per-row run table is joined without a shuffle.
-    run_anchors = materialize(subs.join(lowered, "sub").select("run", "anchor").distinct())
+    # Every substring of a run that is as long as some vocabulary word, beside the run's number, so a long
+    # run is not copied for each of its letters.
+    runs = materialize(row_runs.select("run").distinct().withColumn("id", F.monotonically_increasing_id()))
+    sized = runs.select("id", "run", F.explode(F.array(*map(F.lit, lengths))).alias("n")).filter(F.length("run") >= F.col("n"))
+    places = F.sequence(F.lit(1), F.length("run") - F.col("n") + 1)
+    subs = sized.select("id", F.explode(F.transform(places, lambda at: F.substring("run", at, F.col("n")))).alias("sub"))
+    found = subs.join(lowered, "sub").select("id", "anchor").distinct()
+    run_anchors = materialize(runs.join(found, "id").select("run", "anchor"))
     row_anchors = row_runs.join(run_anchors, "run").select(*keys, "anchor").distinct()
 
-    words = chapters.select(*keys, F.explode(F.transform(tokens("text"), clean_token)).alias("word"))
+    cleaned = candidates(F.transform(tokens("text"), clean_token), names_only)
+    words = chapters.select(*keys, F.explode(cleaned).alias("word"))
     row_words = count_vocabulary_words(words, names, keys, vocab)
     return (
         row_anchors.join(row_words, list(keys))

@@ -12,13 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions.text import tokens
+from quire.functions.text import is_name_token, tokens
 from quire.operators.names import CHAPTER_KEYS, vocabulary
 
 
-def name_positions(chapters: DataFrame, names: DataFrame, keys: tuple[str, ...] = CHAPTER_KEYS) -> DataFrame:
-    """(keys..., pos, word): positions of tokens equal to a vocabulary word."""
-    positioned = chapters.select(*keys, F.posexplode(tokens("text")).alias("pos", "word"))
+def name_positions(
+    chapters: DataFrame, names: DataFrame, keys: tuple[str, ...] = CHAPTER_KEYS, names_only: bool = True
+) -> DataFrame:
+    """(keys..., pos, word): positions of tokens equal to a vocabulary word.
+
+    Only name tokens become rows, unless the vocabulary holds other words (``names_only=False``).
+    """
+    placed = F.transform(tokens("text"), lambda word, pos: F.struct(pos.alias("pos"), word.alias("word")))
+    if names_only:
+        placed = F.filter(placed, lambda t: is_name_token(t["word"], ()))
+    positioned = chapters.select(*keys, F.inline(placed))
     return positioned.join(vocabulary(names), "word", "left_semi")
 
 

@@ -124,7 +124,7 @@ def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def attach_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chapter features of chapters with one agreed hand label, the label filled in."""
     labels = read_table(spark, base_dir, "chapter_labels")
-    return feat.attach_labels(feat.feature_table(chapters(spark, base_dir)), labels)
+    return feat.labelled_chapter_features(chapters(spark, base_dir), labels)
 
 
 # Reports: the same results saved as CSV for people and for later jobs.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import features as feat
 from quire.operators import forest
+from quire.session import materialize
 from quire.sources.tables import read_table
 
 SEED = 42
@@ -97,5 +98,5 @@ def labelled_chapter_training(spark: SparkSession, base_dir: str, seed: int = SE
     """From chapter texts and hand labels: features, agreed labels, split by (book, row_no), train, AUC."""
     chapters = read_table(spark, base_dir, "chapter_texts")
     labels = read_table(spark, base_dir, "chapter_labels")
-    labelled = feat.attach_labels(feat.feature_table(chapters), labels)
+    labelled = materialize(feat.labelled_chapter_features(chapters, labels))
     return held_out_auc(_held_out_predictions(labelled, seed, keys=("book", "row_no")))
