@@ -75,10 +75,11 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", t
         "window")).filter(F.arrays_overlap("window", wanted))
     banded = windows.withColumn("key", F.explode(_minima(F.col("window"))))
     targets = known.select("license", "notice", "wanted", F.size("wanted").alias("size"), F.explode(_minima(F.col("wanted"))).alias("key"))
+    # A window may meet a template in many bands; each meeting is checked where it is found, and the largest
+    # share per document is the same with repeats, so windows are never shuffled.
     share = F.size(F.array_intersect("window", "wanted")) / F.size("wanted")
     return (
         banded.join(targets, ["size", "key"])
-        .dropDuplicates(["doc_id", "at", "size", "license", "notice", "window"])
         .withColumn("containment", share).filter(F.col("containment") >= contained)
         .withColumn("first_word", F.col("at") + F.array_position(F.transform("window", lambda x: F.array_contains("wanted", x)), True) - 1)
         .groupBy("doc_id", "license")
