@@ -79,7 +79,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", t
     # share per document is the same with repeats, so windows are never shuffled.
     share = F.size(F.array_intersect("window", "wanted")) / F.size("wanted")
     return (
-        banded.join(targets, ["size", "key"])
+        banded.join(F.broadcast(targets), ["size", "key"])  # 40 rows for each template passed
         .withColumn("containment", share).filter(F.col("containment") >= contained)
         .withColumn("first_word", F.col("at") + F.array_position(F.transform("window", lambda x: F.array_contains("wanted", x)), True) - 1)
         .groupBy("doc_id", "license")
