@@ -6,10 +6,11 @@ its signature, the first dart that hits one of its shingles within its weight, s
 coordinate as often as their weighted similarity. Darts are thrown only up to the time by which every
 coordinate is likely to be hit, which makes long texts no dearer than short ones.
 
-Texts that agree in all coordinates of a band meet. In a small band all are compared; in a large one each text
-is compared with three leaders, among them the text with most company over all bands, so the cost follows the
-number of texts, not of pairs. Where a band still holds texts of several classes, rounds with other leaders
-follow until one adds less than a thousandth of the links. Every comparison is exact, on whole texts.
+Texts that agree in all coordinates of a band meet. In a small band all are compared. In a large one each text is
+first compared with three leaders, among them the text with most company over all bands, which joins large groups
+of copies at a cost that follows the number of texts. Where a band then still holds texts of several classes, every
+text outside its largest class is compared with all others, in blocks that go to separate tasks. So any two
+texts that meet are compared, unless they are in one class already. Every comparison is exact, on whole texts.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ from quire.llm.storage import save
 
 SHINGLE = 5
 BANDS, ROWS = 25, 6  # of texts with a similarity of 0.8, 9995 in 10000 pairs share a band
-SMALL = 8  # texts in a band that are all compared with each other
+SMALL = 8  # texts in a band that are all compared with each other at once
+BLOCK = 512  # texts on either side of a block of comparisons
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -110,6 +113,49 @@ def similarities(one: pa.Array, other: pa.Array) -> np.ndarray:
     return common / np.maximum(joint, 1e-12)
 
 
+def all_similar(one: pa.Array, other: pa.Array, threshold: float) -> np.ndarray:
+    """(row in ``one``, row in ``other``) of all pairs that are similar enough, each text compared with each.
+
+    A shingle found ``c`` times counts as ``c`` steps that add up to its weight, so the common weight of all
+    pairs is a product of two matrices that tell which text has which step.
+    """
+    sides = []
+    for texts in (one, other):
+        shingles, weights, owner = weighted_shingles(texts)
+        times = np.rint(np.exp(weights - 1)).astype(np.int64)
+        step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        keys = np.repeat(shingles, times) + step.astype(np.uint64) * _SPREAD
+        sides.append((keys, np.repeat(owner, times), step, np.bincount(owner, weights, len(texts))))
+    (a, of_a, step, total_a), (b, of_b, _, total_b) = sides
+    shared, first = np.unique(a, return_index=True)
+    both = np.isin(shared, b)
+    shared, step = shared[both], step[first[both]]
+    gain = np.where(step > 0, np.log1p(1 / np.maximum(step, 1)), 1.0)
+    common = np.zeros((len(one), len(other)))
+    places = []
+    for keys, owner in ((a, of_a), (b, of_b)):
+        at = np.searchsorted(shared, keys)
+        known = np.flatnonzero(np.append(shared, 0)[at] == keys) if len(shared) else np.zeros(0, int)
+        known = known[np.argsort(at[known], kind="stable")]
+        places.append((at[known], owner[known]))
+    for low in range(0, len(shared), 2048):
+        parts = []
+        for at, owner in places:
+            own = slice(*np.searchsorted(at, (low, low + 2048)))
+            part = np.zeros((len(one) if not parts else len(other), min(2048, len(shared) - low)), np.float32)
+            part[owner[own], at[own] - low] = 1
+            parts.append(part)
+        common += (parts[0] * gain[low : low + 2048].astype(np.float32)) @ parts[1].T
+    joint = total_a[:, None] + total_b - common
+    row, column = np.nonzero(common >= (threshold - 1e-4) * np.maximum(joint, 1e-12))
+    # The products are rounded, so pairs next to the threshold are decided by the exact measure.
+    alike = common[row, column] / joint[row, column] >= threshold + 1e-4
+    close = np.flatnonzero(~alike)
+    for at in np.array_split(close, len(close) // 64 + 1):
+        alike[at] = similarities(one.take(pa.array(row[at])), other.take(pa.array(column[at]))) >= threshold - 1e-9
+    return np.stack([row[alike], column[alike]], axis=1)
+
+
 def _texts(docs: DataFrame, text: str) -> DataFrame:
     """(node, text): texts are known by a 64-bit hash, so equal texts are one node."""
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -165,16 +211,44 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _to_compare(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of different classes to compare: all within small bands, in large ones each text with three leaders."""
-    one, other = members.filter(F.col("size") <= SMALL), members.select(
-        "band", F.col("node").alias("b"), F.col("root").alias("other"))
-    small = one.join(other.filter(F.lit(turn == 0)), "band").filter("node < b").select(F.col("node").alias("a"), "b")
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) to compare first: all within small bands, in large ones each text with three leaders."""
+    small = members.filter(F.col("size") <= SMALL).select("band", "node")
+    small = small.join(small.withColumnRenamed("node", "b"), "band").filter("node < b").select(F.col("node").alias("a"), "b")
     large = members.filter(F.col("size") > SMALL)
-    ranks = [F.col("company"), *(F.xxhash64("node", "band", F.lit(2 * turn + k)) for k in (0, 1))]
-    leaders = large.groupBy("band").agg(F.array(*(F.max(F.struct(rank.alias("rank"), "node", "root")) for rank in ranks)).alias("leaders"))
-    led = large.join(leaders, "band").withColumn("leader", F.explode("leaders")).filter(F.col("root") != F.col("leader.root"))
-    return small.unionAll(led.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))).distinct()
+    ranks = [F.col("company"), *(F.xxhash64("node", "band", F.lit(k)) for k in (0, 1))]
+    leaders = large.groupBy("band").agg(F.array(*(F.max(F.struct(rank.alias("rank"), "node")) for rank in ranks)).alias("leaders"))
+    led = large.join(leaders, "band").withColumn("leader", F.explode("leaders.node")).filter("node <> leader")
+    return small.unionAll(led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))).distinct()
+
+
+def _links_between(members: DataFrame, classes: DataFrame, docs: DataFrame, text: str, threshold: float) -> DataFrame:
+    """Links (a, b) between the classes, by their roots, from comparing all texts of different classes in large bands."""
+    placed = members.filter(F.col("size") > SMALL).join(classes, "node", "left").select(
+        "band", "node", F.coalesce("root", "node").alias("root"))
+    placed = save(placed, "band-members")
+    by_class = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
+    mixed = by_class.groupBy("band").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("all")).filter("all > main.n")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    placed = placed.join(mixed.select("band", F.col("main.root").alias("main"), blocks(F.col("all") - F.col("main.n")).alias("rows"),
+                                      blocks(F.col("all")).alias("columns")), "band")
+    block = lambda n: F.pmod(F.xxhash64("node", "band"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = placed.filter("root <> main").select("band", "node", "root", F.lit(True).alias("outside"), block("rows").alias("row"), "columns") \
+        .withColumn("column", every("columns")).drop("columns")
+    sides = save(sides.unionByName(placed.select("band", "node", "root", F.lit(False).alias("outside"), block("columns").alias("column"), "rows")
+                                   .withColumn("row", every("rows")).drop("rows")), "blocks")
+    texts = _texts(docs, text).join(sides.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        one, other = block.filter(block["outside"]), block.filter(pc.invert(block["outside"]))
+        pairs = all_similar(one["text"].combine_chunks(), other["text"].combine_chunks(), threshold)
+        roots = np.stack([one["root"].to_numpy()[pairs[:, 0]], other["root"].to_numpy()[pairs[:, 1]]], axis=1)
+        roots = np.unique(np.sort(roots[roots[:, 0] != roots[:, 1]], axis=1), axis=0)
+        return pa.table({"a": roots[:, 0], "b": roots[:, 1]})
+
+    return sides.join(texts, "node").groupBy("band", "row", "column").applyInArrow(run, "a long, b long")
 
 
 def text_classes(docs: DataFrame, text: str, threshold: float) -> DataFrame:
@@ -183,24 +257,10 @@ def text_classes(docs: DataFrame, text: str, threshold: float) -> DataFrame:
     shared = bands.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     members = save(bands.join(shared, "band"), "band-members")
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    members = save(members.join(company, "node").select("band", "size", "node", "company", F.col("node").alias("root")), "band-members")
-    links, turn = None, 0
-    while True:
-        found = _alike(_to_compare(members, turn), docs, text, threshold)
-        links = found if links is None else links.unionAll(found)
-        links = save(links, "links")
-        joined = links.count()
-        if turn and joined == before:
-            return classes
-        classes = connected(links)
-        if turn and joined - before <= joined // 1000:
-            return classes
-        # Only bands that still hold texts of different classes can add a link.
-        placed = members.drop("root").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        placed = save(placed, "band-members")
-        mixed = placed.groupBy("band").agg((F.min("root") != F.max("root")).alias("mixed")).filter("mixed").select("band")
-        members = save(placed.join(mixed, "band", "left_semi"), "band-members")
-        before, turn = joined, turn + 1
+    links = save(_alike(_first_pairs(members.join(company, "node")), docs, text, threshold), "links")
+    classes = connected(links)
+    more = save(_links_between(members, classes, docs, text, threshold), "links")
+    return connected(links.unionAll(more)) if more.head(1) else classes
 
 
 def find_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:

@@ -69,6 +69,22 @@ def test_near_duplicates_meet_in_one_class_and_one_stays(spark, odd_docs):
     assert sorted(r.doc_id for r in kept.filter("doc_id is not null").collect()) == [1, 4, 5, 6, 7]
 
 
+def test_near_duplicates_are_found_among_many_similar_letters(spark):
+    # Invented form letters with a similarity of 0.75; the first sixteen are pairs with one of 0.84.
+    form = words(100, 1)
+    letters = [(i, f"{form} {words(6, 10_000 + (i // 2 if i < 16 else i))} {words(10, 20_000 + i)}") for i in range(1000)]
+    docs = spark.createDataFrame(letters, "doc_id long, text string")
+    found = near_duplicates.find_classes(docs).filter("class_size > 1").collect()
+    assert {(r.doc_id, r.class_id, r.class_size) for r in found} == {(i, i // 2 * 2, 2) for i in range(16)}
+
+
+def test_comparing_all_pairs_at_once_finds_the_same_as_one_by_one():
+    texts = pa.array(["a b " * 9, "a b " * 12, "a b " * 13, "", None, "a", *(words(40, 1) + " " + words(n, n) for n in range(1, 12))])
+    row, column = np.divmod(np.arange(len(texts) ** 2), len(texts))
+    alike = near_duplicates.similarities(texts.take(pa.array(row)), texts.take(pa.array(column))) >= 0.8
+    assert near_duplicates.all_similar(texts, texts, 0.8).tolist() == np.stack([row, column], axis=1)[alike].tolist()
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     pick = np.random.default_rng(1)
     elements = pick.integers(1, 1 << 62, 400, dtype=np.uint64)
