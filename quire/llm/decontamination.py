@@ -1,10 +1,9 @@
 """Finding benchmark items in documents, as whole passages or with small changes.
 
-Documents are compared with items of a benchmark in windows of each item's own number of words. A window
-and an item become SimHash fingerprints of their five-word shingles; cut into one block more than the
-bits that may differ, two fingerprints within that radius agree in a block, so looking up blocks misses
-none of them. Exact similarity of the weighted shingles decides. Windows that have too few shingles
-in common with the whole benchmark to reach the threshold are never fingerprinted.
+Documents are compared with items of a benchmark in windows of each item's own number of words, by their
+five-word shingles. A shingle of an item weighs the less the more distinct items of the whole benchmark have it;
+what a window has besides weighs as much as the item's shingles do on average. An index from shingles to items
+gives the items of which a text has enough weight to reach the threshold, and only their windows are compared.
 
 The benchmark is the query set: it goes to the tasks in blocks of bounded size, and documents are never
 shuffled. A NULL text is empty; items of fewer than five words are too short to tell and never found.
@@ -12,7 +11,6 @@ shuffled. A NULL text is empty; items of fewer than five words are too short to
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,86 +20,86 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.llm import textbytes
+from quire.llm.storage import save
 
 SHINGLE = 5
-_BITS = 64
-_RADIUS = 18  # three standard deviations above the distance expected at a similarity of 0.8
 
 
 class BenchmarkIndex:
-    """Shingles, weights and fingerprints of one block of items, grouped by their number of words."""
+    """The shingles of one block of items with their weights, and the items that have them.
 
-    def __init__(self, items: pa.Table, item_id: str, text: str, threshold: float):
+    ``shared`` has the shingles that several distinct items of the benchmark have, and how many do.
+    """
+
+    def __init__(self, items: pa.Table, shared: pa.Table, item_id: str, text: str, threshold: float):
         self.threshold = threshold
         self.ids = items.column(item_id).combine_chunks()
-        shingles, owner, words = _shingles(items.column(text).combine_chunks())
-        pairs = np.unique(np.stack([owner.astype(np.uint64), shingles]), axis=1) if len(owner) else np.zeros((2, 0), np.uint64)
-        self.known, times = np.unique(pairs[1], return_counts=True)
-        self.weights = 1 / times  # what many items share tells little
+        shingles, owner, self.words = _shingles(items.column(text).combine_chunks())
+        long = self.words[owner] >= SHINGLE
+        self.known, of = np.unique(shingles[long], return_inverse=True)
+        pairs = np.unique(of * len(self.words) + owner[long])
+        of, self.items = np.divmod(pairs, max(1, len(self.words)))
+        self.first = np.searchsorted(of, np.arange(len(self.known) + 1))
+        self.weights = np.ones(len(self.known))  # what many items share tells little
+        often, times = shared["shingle"].to_numpy().view(np.uint64), shared["n"].to_numpy()
+        _, at, other = np.intersect1d(self.known, often, assume_unique=True, return_indices=True)
+        self.weights[at] = 1 / times[other]
+        self.total = np.bincount(self.items, self.weights[of], len(self.words))
+        self.mean = self.total / np.maximum(np.bincount(self.items, minlength=len(self.words)), 1)
         self.seen = np.zeros(1 << 20, bool)
         self.seen[_low(self.known)] = True
-        self.by_words: dict[int, list] = defaultdict(list)
-        ends = np.searchsorted(owner, np.arange(len(words) + 1))
-        for i, n in enumerate(words):
-            if n >= SHINGLE:
-                own = shingles[ends[i] : ends[i + 1]]
-                self.by_words[int(n)].append((i, np.unique(own), _fingerprints(own, self.weigh(own), np.array([0]), len(own))[0]))
-
-    def weigh(self, shingles: np.ndarray) -> np.ndarray:
-        """The weight of each shingle, 1 for those that no item has."""
-        if not len(self.known):
-            return np.ones(len(shingles))
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[at] == shingles, self.weights[at], 1.0)
-
-    def contains(self, shingles: np.ndarray) -> np.ndarray:
+
+    def places(self, shingles: np.ndarray) -> np.ndarray:
+        """Where each shingle is among the known ones, -1 for those that no item has."""
         maybe = np.flatnonzero(self.seen[_low(shingles)])
-        found = np.zeros(len(shingles), bool)
-        found[maybe] = np.isin(shingles[maybe], self.known)
-        return found
+        places = np.full(len(shingles), -1)
+        if len(maybe):
+            at = np.minimum(np.searchsorted(self.known, shingles[maybe]), len(self.known) - 1)
+            places[maybe] = np.where(self.known[at] == shingles[maybe], at, -1)
+        return places
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, float]]:
         """(row, item, first word, words, similarity) of the best window for each item found in a text."""
         shingles, owner, words = _shingles(texts)
-        common = self.contains(shingles)
-        rows = np.unique(owner[common])
+        places = self.places(shingles)
         ends = np.searchsorted(owner, np.arange(len(words) + 1))
         found = []
-        for row in rows:
-            if words[row] >= SHINGLE:
-                own = slice(ends[row], ends[row + 1])
-                found += [(int(row), *match) for match in self._windows(shingles[own], common[own])]
+        for row in np.unique(owner[places >= 0]):
+            own = slice(ends[row], ends[row + 1])
+            for item in self._candidates(places[own]):
+                if match := self._best_window(shingles[own], places[own], item):
+                    found.append((int(row), int(item), *match))
         return found
 
-    def _windows(self, shingles: np.ndarray, common: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        weights = self.weigh(shingles)
-        shared = np.concatenate(([0.0], np.cumsum(np.where(common, weights, 0))))
-        total = np.concatenate(([0.0], np.cumsum(weights)))
-        repeat = _next_repeats(shingles)
-        for n, items in self.by_words.items():
-            width = n - SHINGLE + 1
-            if width > len(shingles):
-                continue
-            part = shared[width:] - shared[:-width]
-            # Repeated shingles count once in the similarity, so only windows without them can be ruled out here.
-            starts = np.flatnonzero((part > 0) & (part >= self.threshold * (total[width:] - total[:-width]) - 1e-6)
-                                    | (part > 0) & (repeat[: len(part)] < np.arange(width, width + len(part))))
-            if not len(starts):
-                continue
-            prints = _fingerprints(shingles, weights, starts, width)
-            best: dict[int, tuple[float, int]] = {}
-            for window, item in _within_radius(prints, np.array([x[2] for x in items])):
-                own = np.unique(shingles[starts[window] : starts[window] + width])
-                alike = self._similarity(own, items[item][1])
-                if alike >= self.threshold and alike > best.get(item, (0.0, 0))[0]:
-                    best[item] = (alike, int(starts[window]))
-            for item, (alike, start) in best.items():
-                yield items[item][0], start, n, alike
-
-    def _similarity(self, one: np.ndarray, other: np.ndarray) -> float:
-        both = np.intersect1d(one, other, assume_unique=True)
-        shared = self.weigh(both).sum()
-        return float(shared / (self.weigh(one).sum() + self.weigh(other).sum() - shared))
+    def _candidates(self, places: np.ndarray) -> np.ndarray:
+        """Items of whose weight the text has as much as the threshold asks for."""
+        known = np.unique(places[places >= 0])
+        counts = self.first[known + 1] - self.first[known]
+        at = np.repeat(self.first[known] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        items, of = np.unique(self.items[at], return_inverse=True)
+        return items[np.bincount(of, np.repeat(self.weights[known], counts)) >= self.threshold * self.total[items] - 1e-9]
+
+    def _best_window(self, shingles: np.ndarray, places: np.ndarray, item: int) -> tuple[int, int, float] | None:
+        n = int(self.words[item])
+        width = n - SHINGLE + 1
+        if width > len(shingles):
+            return None
+        common = np.zeros(len(places), bool)
+        known = np.flatnonzero(places >= 0)
+        for at in known:
+            of = self.items[self.first[places[at]] : self.first[places[at] + 1]]
+            common[at] = of[min(np.searchsorted(of, item), len(of) - 1)] == item
+        weights = np.where(common, self.weights[places], 0)
+        sums = np.concatenate(([0.0], np.cumsum(weights)))
+        best = None
+        # A repeated shingle counts once in the similarity, so these sums are never too small.
+        for start in np.flatnonzero(sums[width:] - sums[:-width] >= self.threshold * self.total[item] - 1e-9):
+            _, at = np.unique(shingles[start : start + width], return_index=True)
+            shared = weights[start + at].sum()
+            alike = float(shared / (self.total[item] + self.mean[item] * np.sum(~common[start + at])))
+            if alike >= self.threshold - 1e-9 and (best is None or alike > best[2] + 1e-9):
+                best = int(start), n, alike
+        return best
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,53 +114,29 @@ def _low(keys: np.ndarray) -> np.ndarray:
     return (keys & np.uint64((1 << 20) - 1)).astype(np.int64)
 
 
-def _next_repeats(shingles: np.ndarray) -> np.ndarray:
-    """For each position, where the first shingle lies that has occurred since that position."""
-    order = np.argsort(shingles, kind="stable")
-    same = shingles[order][1:] == shingles[order][:-1]
-    following = np.full(len(shingles), 2 * len(shingles))
-    following[order[:-1][same]] = order[1:][same]
-    return np.minimum.accumulate(following[::-1])[::-1]
-
+def shared_shingles(items: DataFrame, text: str) -> DataFrame:
+    """(shingle, n, blocks): shingles that ``n`` > 1 distinct items have, and the blocks of those items."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in textbytes.row_slices(batches, text):
+            shingles, owner, words = _shingles(batch.column(text))
+            whole = np.zeros(len(words), np.uint64)  # equal for items of the same words
+            np.add.at(whole, owner, textbytes.mix(shingles))
+            yield pa.RecordBatch.from_arrays([batch.column("_block").take(pa.array(owner)), pa.array(whole[owner].view(np.int64)),
+                                              pa.array(shingles.view(np.int64))], ["block", "item", "shingle"])
 
-def _fingerprints(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """SimHash of the ``width`` shingles from each start: for every bit the side with more weight."""
-    low, high = int(starts.min()), int(starts.max()) + width
-    bits = np.unpackbits(textbytes.mix(shingles[low:high]).view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((high - low + 1, _BITS))
-    np.cumsum((bits * 2.0 - 1) * weights[low:high, None], axis=0, out=sums[1:])
-    at = starts - low
-    return np.packbits(sums[at + width] - sums[at] > 1e-9, axis=1).view(np.uint64)[:, 0]
+    rows = items.select("_block", text).mapInArrow(run, "block long, item long, shingle long").distinct()
+    return rows.groupBy("shingle").agg(F.countDistinct("item").alias("n"), F.collect_set("block").alias("blocks")).filter("n > 1")
 
 
-def _within_radius(windows: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """All (window, item) pairs whose fingerprints differ in at most the radius, found by equal blocks.
-
-    For a few items, looking at all of them costs less than their blocks and finds the same.
-    """
-    if len(items) <= 64:
-        return np.argwhere(np.bitwise_count(windows[:, None] ^ items) <= _RADIUS)
-    edges = np.linspace(0, _BITS, _RADIUS + 2).astype(int)
-    pairs = []
-    for low, high in zip(edges[:-1], edges[1:]):
-        mask = np.uint64((1 << int(high - low)) - 1)
-        of_window, of_item = (windows >> np.uint64(low)) & mask, (items >> np.uint64(low)) & mask
-        order = np.argsort(of_item, kind="stable")
-        first, last = (np.searchsorted(of_item[order], of_window, side) for side in ("left", "right"))
-        window = np.repeat(np.arange(len(windows)), last - first)
-        at = np.arange(len(window)) - np.repeat(np.cumsum(last - first) - (last - first), last - first)
-        pairs.append(window * len(items) + order[np.repeat(first, last - first) + at])
-    window, item = np.divmod(np.unique(np.concatenate(pairs)), len(items))
-    near = np.bitwise_count(windows[window] ^ items[item]) <= _RADIUS
-    return np.stack([window[near], item[near]], axis=1)
-
-
-def item_blocks(benchmark: DataFrame, item_id: str, text: str, size: int) -> Iterator[pa.Table]:
-    """The benchmark in blocks of about ``size`` items."""
-    items = benchmark.select(item_id, text)
-    blocks = max(1, -(-items.count() // size))
+def indexes(benchmark: DataFrame, item_id: str, text: str, threshold: float, size: int) -> Iterator[BenchmarkIndex]:
+    """Indexes of the benchmark in blocks of about ``size`` items, all with the weights of the whole benchmark."""
+    blocks = max(1, -(-benchmark.count() // size))
+    items = benchmark.select(item_id, text, F.pmod(F.xxhash64(item_id, text), F.lit(blocks)).alias("_block"))
+    shared = save(shared_shingles(items, text), "shared-shingles")
     for block in range(blocks):
-        yield items.filter(F.pmod(F.xxhash64(item_id, text), F.lit(blocks)) == block).toArrow()
+        yield BenchmarkIndex(items.filter(F.col("_block") == block).toArrow(),
+                             shared.filter(F.array_contains("blocks", F.lit(block).cast("long"))).select("shingle", "n").toArrow(),
+                             item_id, text, threshold)
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -178,8 +152,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     for name, kind in (("first_word", "long"), ("n_words", "long"), ("similarity", "double")):
         schema = schema.add(name, kind)
     found = spark.createDataFrame([], schema)
-    for items in item_blocks(benchmark, item_id, item_text, block):
-        index = spark.sparkContext.broadcast(BenchmarkIndex(items, item_id, item_text, threshold))
+    for items in indexes(benchmark, item_id, item_text, threshold, block):
+        index = spark.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in textbytes.row_slices(batches, text):
@@ -196,8 +170,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                       item_text: str = "text", threshold: float = 0.8, block: int = 20_000) -> DataFrame:
     """``docs`` without the rows in whose text an item of the benchmark is found."""
-    for items in item_blocks(benchmark, item_id, item_text, block):
-        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items, item_id, item_text, threshold))
+    for items in indexes(benchmark, item_id, item_text, threshold, block):
+        index = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in textbytes.row_slices(batches, text):

@@ -187,6 +187,19 @@ def test_benchmark_items_are_found_whole_or_changed(spark, odd_docs):
     assert decontamination.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_repeated_and_similar_items_are_found_with_a_changed_word(spark):
+    item, form = words(50, 21), words(40, 22)
+    changed = " ".join("other" if i == 25 else w for i, w in enumerate(item.split()))
+    letter = " ".join("other" if i == 20 else w for i, w in enumerate((form + " " + words(10, 30)).split()))
+    docs = spark.createDataFrame([(1, f"{words(20, 23)} {changed} {words(20, 24)}"), (2, letter)], "doc_id long, text string")
+    items = spark.createDataFrame([*((i, item) for i in range(5)), *((i, f"{form} {words(10, i)}") for i in range(30, 35))],
+                                  "item_id long, text string")
+    for block in (20_000, 3):  # weights do not depend on how the benchmark is cut
+        found = {(r.doc_id, r.item_id, r.first_word, round(r.similarity, 2)) for r in decontamination.find_items(docs, items, block=block).collect()}
+        assert {x[:3] for x in found} == {*((1, i, 20) for i in range(5)), (2, 30, 0)}
+        assert {x[3] for x in found if x[0] == 1} == {0.8}
+
+
 def test_licenses_are_found_anywhere(spark, odd_docs):
     texts = [words(n, n) + ". Licensed under the Apache License, Version 2.0. " + words(9, 5) for n in range(1, 12)]
     docs = spark.createDataFrame([*enumerate(texts), (99, words(80, 3)), (None, None)], "doc_id long, text string")
