@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, as whole passages or with small changes.
 
 Documents are compared with items of a benchmark in windows of each item's own number of words, by their
-five-word shingles. A shingle of an item weighs the less the more distinct items of the whole benchmark have it;
+five-word shingles; a document with fewer words is one window. A shingle of an item weighs the less the more distinct items of the whole benchmark have it;
 what a window has besides weighs as much as the item's shingles do on average. An index from shingles to items
 gives the items of which a text has enough weight to reach the threshold, and only their windows are compared.
 
@@ -80,10 +80,7 @@ class BenchmarkIndex:
         return items[np.bincount(of, np.repeat(self.weights[known], counts)) >= self.threshold * self.total[items] - 1e-9]
 
     def _best_window(self, shingles: np.ndarray, places: np.ndarray, item: int) -> tuple[int, int, float] | None:
-        n = int(self.words[item])
-        width = n - SHINGLE + 1
-        if width > len(shingles):
-            return None
+        width = min(int(self.words[item]) - SHINGLE + 1, len(shingles))
         common = np.zeros(len(places), bool)
         known = np.flatnonzero(places >= 0)
         for at in known:
@@ -98,7 +95,7 @@ class BenchmarkIndex:
             shared = weights[start + at].sum()
             alike = float(shared / (self.total[item] + self.mean[item] * np.sum(~common[start + at])))
             if alike >= self.threshold - 1e-9 and (best is None or alike > best[2] + 1e-9):
-                best = int(start), n, alike
+                best = int(start), width + SHINGLE - 1, alike
         return best
 
 

@@ -200,6 +200,13 @@ def test_repeated_and_similar_items_are_found_with_a_changed_word(spark):
         assert {x[3] for x in found if x[0] == 1} == {0.8}
 
 
+def test_texts_that_are_shortened_items_are_found(spark):
+    item = words(60, 25)
+    docs = spark.createDataFrame([(1, item.rpartition(" ")[0]), (2, words(40, 26)), (3, " ".join(item.split()[:4]))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.first_word, r.n_words) for r in decontamination.find_items(docs, items).collect()] == [(1, 0, 59)]
+
+
 def test_licenses_are_found_anywhere(spark, odd_docs):
     texts = [words(n, n) + ". Licensed under the Apache License, Version 2.0. " + words(9, 5) for n in range(1, 12)]
     docs = spark.createDataFrame([*enumerate(texts), (99, words(80, 3)), (None, None)], "doc_id long, text string")
