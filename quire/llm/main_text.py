@@ -2,8 +2,8 @@
 
 The standard library's parser streams a page into lines, one per block element, each with its amount of text
 and tags. The text-to-tag ratios are smoothed along the page with a Gaussian, and a threshold splits the
-lines into content and the rest. The part of the page that holds most content lines is the article, and is
-returned whole, without the elements in it that are no part of an article.
+lines into content and the rest. The article element that holds most of the content is returned whole, or else the
+innermost part of the page that holds all of it, without the elements in it that are no part of an article.
 """
 
 from __future__ import annotations
@@ -99,17 +99,19 @@ def main_text(page: str, width: float = 1.0) -> str:
     reach = np.arange(-3, 4)
     bell = np.exp(-((reach / width) ** 2) / 2)
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), bell / bell.sum(), mode="valid")
-    content = smooth >= min(smooth.std(), smooth.max())
+    enough = min(smooth.std(), smooth.max())
+    content = smooth >= enough
+    dense = content & (ratios >= enough)  # without links and the like that only lie next to content
     held: Counter = Counter()
-    for (_, _, regions), size, chosen in zip(reader.lines, sizes, content):
+    lines: Counter = Counter()
+    for (_, _, regions), size, chosen, own in zip(reader.lines, sizes, content, dense):
         if chosen:
             for region in regions:
                 held[region] += size
-    enough = sizes[content].sum() / 2
-    regions = [r for r, size in held.items() if size > enough]
-    # The innermost region with most of the content, but not less than a whole article.
-    whole = [r for r in regions if reader.names[r] in ("article", "main")]
-    best = max(whole or regions, default=0)
+                lines[region] += int(own)
+    # The article with most of the content; on pages without one, the innermost region with all dense lines.
+    whole = [r for r, size in held.items() if size > sizes[content].sum() / 2 and reader.names[r] in ("article", "main")]
+    best = max(whole or [r for r, n in lines.items() if n == dense.sum()], default=0)
     return "\n\n".join(text for text, _, regions in reader.lines if not best or best in regions)
 
 

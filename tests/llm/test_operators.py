@@ -225,6 +225,13 @@ def test_main_text_keeps_the_article_only(spark):
     assert [r.text for r in main_text.extract_main_text(pages).orderBy("page_id").collect()] == ["", "", "", "plain"]
 
 
+def test_main_text_keeps_all_parts_of_a_page_without_article():
+    parts = [[words(40, 10 * part + k) for k in range(n)] for part, n in enumerate((6, 4))]
+    divs = "".join("<div>" + "".join(f"<p>{text}</p>" for text in part) + "</div>" for part in parts)
+    page = f"<body><div><a href='#'>Home</a></div><div><h1>Head</h1>{divs}</div><div><a href='#'>Next</a></div></body>"
+    assert main_text.main_text(page) == "\n\n".join(["Head", *parts[0], *parts[1]])
+
+
 def test_toxicity_is_learnt_from_whole_texts():
     # Invented insults, one of them with changing endings.
     pick = random.Random(4)
