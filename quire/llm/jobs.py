@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import (
+    centroid_clusters,
     decontamination,
     host_quality,
     language_model,
     licenses,
     main_text,
+    merkle_manifest,
     near_duplicates,
     personal_data,
+    piece_encoding,
     repeated_passages,
     source_mix,
     toxicity,
@@ -86,3 +89,34 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeated(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, with squared distances and a digest of each centroid."""
+    clustered = centroid_clusters.cluster_vectors(read_table(spark, folder, "embeddings"))
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                            F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def document_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and the digest of the text they decode to."""
+    model = piece_encoding.read_model(model_path)
+    encoded = piece_encoding.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          piece_encoding.ids_sha256("ids").alias("ids_sha256"),
+                          F.sha2(piece_encoding.decode_ids("ids", model), 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a hash manifest by language, and a drill of its check.
+
+    For the drill, about one document in seven is taken to have one character more in ``n_chars`` than the manifest
+    recorded; ``verified`` shows that the check finds these and no others.
+    """
+    docs = read_table(spark, folder, "documents")
+    changed = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in merkle_manifest.COLUMNS]
+    docs = docs.withColumn("_changed", F.when(fold("doc_id", 7) == 0, merkle_manifest.row_digest(changed)))
+    rows = merkle_manifest.build_manifest(docs, keep=("_changed",))
+    rows = rows.withColumn("folded_root", merkle_manifest.fold(F.coalesce("_changed", "leaf"), F.col("proof")))
+    return rows.select("doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest("proof").alias("proof_sha256"),
+                       "folded_root", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified"))

@@ -33,7 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def carried(df: DataFrame, made: dict[str, str], drop: tuple = ()) -> tuple[T.StructType, list[str]]:
+def carried(df: DataFrame, made: dict[str, str | T.DataType], drop: tuple = ()) -> tuple[T.StructType, list[str]]:
     """The schema of a result that keeps the columns of ``df`` beside those made, and the names of those kept."""
     fields = [f for f in df.schema.fields if f.name not in drop and f.name not in made]
     schema = T.StructType(list(fields))
