@@ -54,14 +54,17 @@ class PieceEncoder:
         if self.library.normalize("ﬁ  x") != f"{SPACE}ﬁ{SPACE * 2}x":
             raise ValueError("this model changes texts before it encodes them")
         self._ends = ahocorasick.Automaton()
-        for piece in self.ids:
-            self._ends.add_word(piece, piece)
+        # Which pieces can follow a piece, the start of a word, or a character outside the vocabulary.
+        self._follow: dict[str, dict[str, bool]] = {piece: {} for piece in self.ids}
+        self._start: dict[str, bool] = {}
+        self._outside: dict[str, dict[str, bool]] = {}
+        self._tested = 0
+        for piece, follow in self._follow.items():
+            self._ends.add_word(piece, (piece, len(piece), follow))
         self._ends.make_automaton()
         self._packed = {piece: _pack(i) for piece, i in self.ids.items()}
         self._bytes = [_pack(i) for i in of_bytes]
         self._begin, self._end = _pack(self.library.bos_id()), _pack(self.library.eos_id())
-        self._follow: dict[str, dict[str, bool]] = {}  # by piece, which pieces can come next
-        self._tested = 0
         self._words: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -84,23 +87,24 @@ class PieceEncoder:
 
     def split(self, word: str) -> list[str]:
         """The pieces of a word; a character outside the vocabulary is a piece of its own."""
-        follow, last, done = self._follow, ["", *word], -1  # last piece of each prefix, and the place reached
         if self._tested > _KEPT:
-            follow.clear()
-            self._tested = 0
-        for end, piece in self._ends.iter(word):  # all pieces that end here, from the longest to the shortest
+            self._forget()
+        # For each prefix its last piece, and what is known of the pieces that can follow it.
+        last, after, done = ["", *word], [self._start, *[None] * len(word)], -1
+        for end, (piece, size, follow) in self._ends.iter(word):  # all pieces that end here
             if end == done:
                 continue
-            left = last[end + 1 - len(piece)]
-            known = follow.get(left)
+            begin = end + 1 - size
+            known = after[begin]
             if known is None:
-                known = follow[left] = {}
+                known = after[begin] = self._outside.setdefault(last[begin], {})
             fits = known.get(piece)
             if fits is None:
-                fits = known[piece] = self.compatible(left, piece)
+                fits = known[piece] = self.compatible(last[begin], piece)
                 self._tested += 1
             if fits:
-                last[end + 1], done = piece, end
+                done = end
+                last[end + 1], after[end + 1] = piece, follow
         pieces, end = [], len(word)
         while end:
             piece = last[end]
@@ -109,6 +113,11 @@ class PieceEncoder:
         pieces.reverse()
         return pieces
 
+    def _forget(self) -> None:
+        for known in (self._start, self._outside, *self._follow.values()):
+            known.clear()
+        self._tested = 0
+
     def _word_ids(self, word: str) -> bytes:
         packed = self._packed
         ids = b"".join([packed.get(piece) or self._fallback(piece) for piece in self.split(word)])
