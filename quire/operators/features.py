@@ -68,6 +68,12 @@ def attach_labels(
     return joined.select(*cols, label)
 
 
+def features_with_labels(chapters: DataFrame, labels: DataFrame, label: str = "importance") -> DataFrame:
+    """Features of every chapter, with its agreed label or NULL."""
+    features = feature_table(chapters, label=label).drop(label)
+    return features.join(agreed_labels(labels, label=label), ["book", "chapter_id"], "left").select(*features.columns, label)
+
+
 def labelled_chapter_features(chapters: DataFrame, labels: DataFrame, label: str = "importance") -> DataFrame:
     """Features of the chapters with one agreed label; texts without a label are never counted."""
     return chapter_features(attach_labels(chapters, labels, label=label), keys=(*ROW_COLUMNS, label)).select(

@@ -132,6 +132,25 @@ def predict(model: PipelineModel, df: DataFrame, features=FEATURES) -> DataFrame
     )
 
 
+def score_unlabelled(df: DataFrame, features=FEATURES, label: str = LABEL, seed: int = 42) -> DataFrame:
+    """The rows without a label, scored by a forest trained on all labelled ones: input columns, probability, prediction.
+
+    A row that lacks a feature has NULL for both, as have all rows if there is nothing to train on. If all labels are
+    equal, that label is everybody's probability. ``df`` is read more than once, so callers materialize it.
+    """
+    unlabelled = df.filter(F.col(label).isNull())
+    known = complete_rows(df, features, label)
+    lowest, highest = known.agg(F.min(label), F.max(label)).first()
+    if lowest != highest:
+        scored = predict(train_forest(known, features, label, seed=seed), unlabelled, features)
+    else:
+        scored = complete_rows(unlabelled, features, None).withColumn("probability", F.lit(lowest).cast("double")).withColumn(
+            "prediction", F.when(F.col("probability").isNotNull(), (F.col("probability") > 0.5).cast("double")))
+    lacking = F.greatest(*(F.col(c).isNull() for c in features))
+    nothing = F.lit(None).cast("double")
+    return scored.unionByName(unlabelled.filter(lacking).withColumn("probability", nothing).withColumn("prediction", nothing))
+
+
 def auc(df: DataFrame, score: str, label: str = LABEL, by=(), buckets: int = 1000) -> DataFrame:
     """(by..., positives, negatives, auc): exact ROC AUC of ``score`` for a 0/1 ``label``.
 

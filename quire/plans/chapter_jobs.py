@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import features as feat
-from quire.operators import lengths, names, pairs
+from quire.operators import keywords, lengths, names, networks, pairs
 from quire.session import materialize, work_path
 from quire.sources.csv_files import read_csv, write_csv, write_sorted_csv
 from quire.sources.tables import read_table, spread
@@ -106,6 +106,18 @@ def top_pairs_per_book(
     return pairs.top_pairs_per_book(counted, n)
 
 
+def character_rank(spark: SparkSession, base_dir: str, distance: int = 50, above: int = 100) -> DataFrame:
+    """Each book's frequent names by their place in the network of names that occur near each other."""
+    rows = chapters(spark, base_dir)
+    counted = pairs.proximity_pairs(rows, name_vocabulary(rows, above), distance, by=("book",))
+    return networks.rank_nodes(networks.name_links(counted))
+
+
+def chapter_keywords(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that most set each chapter apart from the other chapters of its book."""
+    return keywords.chapter_keywords(chapters(spark, base_dir), k)
+
+
 def term_counts(spark: SparkSession, base_dir: str, terms=feat.DEFAULT_TERMS) -> DataFrame:
     """Whole-word counts of each main character per chapter row, one column per name."""
     return feat.term_counts(chapters(spark, base_dir), terms)

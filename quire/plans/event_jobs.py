@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import events as ev
+from quire.operators import reading
 from quire.session import work_path
 from quire.sources.tables import read_table, spread
 
@@ -95,3 +96,13 @@ def session_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
     """Each user's runs of activity separated by at least ``gap`` without events."""
     return ev.user_sessions(parsed(spark, base_dir), gap)
+
+
+def next_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many sessions lead from each article to each other one, as a base for 'read next' suggestions."""
+    return reading.next_articles(parsed(spark, base_dir))
+
+
+def audience_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views, readers and sessions per day and category, per day, per category and in all."""
+    return reading.audience(messages(spark, base_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quire.operators import features as feat
 from quire.operators import forest
 from quire.session import materialize
-from quire.sources.tables import read_table
+from quire.sources.tables import read_table, spread
 
 SEED = 42
 
@@ -100,3 +100,11 @@ def labelled_chapter_training(spark: SparkSession, base_dir: str, seed: int = SE
     labels = read_table(spark, base_dir, "chapter_labels")
     labelled = materialize(feat.labelled_chapter_features(chapters, labels))
     return held_out_auc(_held_out_predictions(labelled, seed, keys=("book", "row_no")))
+
+
+def unlabelled_chapter_scores(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
+    """Importance of every chapter without an agreed label, by a forest trained on all chapters that have one."""
+    chapters = spread(read_table(spark, base_dir, "chapter_texts"))
+    rows = materialize(feat.features_with_labels(chapters, read_table(spark, base_dir, "chapter_labels")))
+    scored = forest.score_unlabelled(rows, seed=seed)
+    return scored.select("book", "row_no", "chapter_id", "chapter_title", "probability", "prediction")

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.sources.tables import table_path
-from quire.streaming import jobs
+from quire.session import work_path
+from quire.sources.messages import read_message_files
+from quire.sources.tables import read_table, table_path
+from quire.streaming import alerts, board, jobs
 
 
 def finance_locations_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,3 +46,20 @@ def read_message_stream(spark: SparkSession, base_dir: str, out_dir: str | None
 def event_ingest_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming landing of typed events plus quarantine; returns the event table."""
     return jobs.ingest_stream(spark, table_path(base_dir, "event_messages"), out_dir=out_dir)
+
+
+def monitor_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Article spikes and suspicious users above the limits of their category, one row per alert of a closed window."""
+    out = out_dir or work_path(spark, "monitor_alerts")
+    stream = read_message_files(spark, table_path(base_dir, "event_messages"))
+    limits = read_table(spark, base_dir, "alert_thresholds")
+    alerts.start_alerts(stream, limits, f"{out}/result", f"{out}/checkpoint", "availableNow").awaitTermination()
+    return alerts.read_alerts(spark, f"{out}/result")
+
+
+def monitor_board_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One board of all five monitors from a single read of the messages, the busiest rows first."""
+    out = out_dir or work_path(spark, "monitor_board")
+    stream = read_message_files(spark, table_path(base_dir, "event_messages"))
+    board.start_board(stream, f"{out}/checkpoint", f"{out}/result", "availableNow").awaitTermination()
+    return spark.read.parquet(f"{out}/result")

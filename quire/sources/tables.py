@@ -1,10 +1,10 @@
-"""The five input tables of the library, read from a folder of Parquet files."""
+"""The input tables of the library, read from a folder of Parquet files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("book_lines", "chapter_texts", "chapter_labels", "labelled_features", "event_messages")
+TABLES = ("book_lines", "chapter_texts", "chapter_labels", "labelled_features", "event_messages", "alert_thresholds")
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -1,5 +1,6 @@
 """Split, forest and AUC: brute-force AUC, repartitioning invariance and repeatable trees."""
 
+import os
 import random
 
 import pytest
@@ -7,7 +8,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quire.operators import forest
+from quire.operators import features, forest
+from quire.plans import model_jobs
 
 FEATURE_SCHEMA = ", ".join(
     ["book string", "chapter_id int", "chapter_title string"] + [f"{c} int" for c in forest.FEATURES[:8]]
@@ -114,3 +116,36 @@ def test_forest_with_one_class_gives_probability_zero(spark):
     rows = spark.createDataFrame([(float(i), 0) for i in range(20)], "x double, importance int")
     model = forest.train_forest(rows, features=["x"])
     assert {(r.probability, r.prediction) for r in forest.predict(model, rows, features=["x"]).collect()} == {(0.0, 0.0)}
+
+
+def test_unlabelled_rows_without_features_or_training_rows(spark):
+    df = sheet(spark, 60).withColumn("importance", F.when(F.col("chapter_id") >= 20, F.col("importance")))
+    df = df.withColumn("maren", F.when(F.col("chapter_id") != 3, F.col("maren")))
+    got = {r.chapter_id: (r.probability, r.prediction) for r in forest.score_unlabelled(df).collect()}
+    assert got.keys() == set(range(20)) and got[3] == (None, None)
+    assert all(0 <= p <= 1 and q == float(p > 0.5) for i, (p, q) in got.items() if i != 3)
+    for label, expected in ((1, (1.0, 1.0)), (0, (0.0, 0.0)), (None, (None, None))):
+        same = df.withColumn("importance", F.when(F.col("chapter_id") >= 20, F.lit(label)))
+        rows = forest.score_unlabelled(same).filter("chapter_id < 20 and chapter_id <> 3").collect()
+        assert {(r.probability, r.prediction) for r in rows} == {expected}
+
+
+def test_unlabelled_chapters_are_ranked_by_their_hidden_labels(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    chapters, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("chapter_texts", "chapter_labels"))
+    hidden = F.pmod(F.xxhash64("book", "chapter_id"), F.lit(5)) == 0
+    rows = features.features_with_labels(chapters, labels.filter(~hidden)).persist()
+    truth = features.agreed_labels(labels.filter(hidden)).withColumnRenamed("importance", "truth")
+    scored = forest.score_unlabelled(rows).join(truth, ["book", "chapter_id"])
+    assert forest.auc(scored, "probability", "truth").first().auc >= 0.7
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_chapter_without_an_agreed_label_is_scored(spark, data_dir, folder):
+    folder = os.path.join(data_dir, folder)
+    got = model_jobs.unlabelled_chapter_scores(spark, folder).collect()
+    texts = {(r.book, r.row_no): r.text for r in spark.read.parquet(f"{folder}/chapter_texts.parquet").collect()}
+    labels = spark.read.parquet(f"{folder}/chapter_labels.parquet")
+    labelled = features.labelled_chapter_features(spark.read.parquet(f"{folder}/chapter_texts.parquet"), labels).collect()
+    assert {(r.book, r.row_no) for r in got} == texts.keys() - {(r.book, r.row_no) for r in labelled}
+    assert all((r.probability is None) == (texts[r.book, r.row_no] is None) for r in got)
