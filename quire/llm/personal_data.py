@@ -114,42 +114,60 @@ def valid_card(number: str) -> bool:
 
 # Labels: 0 for none, then for each kind one that begins and one that continues a span.
 _LABELS = 1 + 2 * len(KINDS)
+_PADDED_WORDS = 1 << 15
+_MOST_DIGITS = 40  # of the longest addresses
 _MARK = re.compile("[0-9@]")
-_SPACE = re.compile(r"\s")
-_TRIM = re.compile(r"^[^\w+(]*(.*?)[\W_]*$", re.S)
+_CORE = re.compile(r"[\w+(]")
+_WORD = re.compile(r"\S+")
+
+
+def core(word: str) -> tuple[int, int]:
+    """Where a word begins and ends without the punctuation around it; the same place twice if nothing is left."""
+    first = _CORE.search(word)
+    begin, end = first.start() if first else len(word), len(word)
+    while end > begin and not word[end - 1].isalnum():
+        end -= 1
+    return begin, end
 
 
 def shape_features(word: str, before: str, after: str) -> list[str]:
     """Features of a word: its shape, how many digits it has, its marks, and the words beside it."""
-    core = _TRIM.match(word[:64])[1]
-    shape = re.sub("[0-9]+", "9", re.sub("[^\\W\\d_]+", "a", core))
-    digits = sum(c.isdigit() for c in core)
-    side = lambda w: re.sub("[0-9]+", "9", w[:16].lower().strip(".,:;!?\"'()"))
+    begin, end = core(word)
+    word = word[begin:end]
+    shape = re.sub("[0-9]+", "9", re.sub("[^\\W\\d_]+", "a", word))
+    digits = sum(c.isdigit() for c in word)
+    side = lambda w: re.sub("[0-9]+", "9", w.lower().strip(".,:;!?\"'()"))
     return ["bias", f"shape={shape[:12]}", f"digits={min(digits, 20)}", f"long={digits >= 13 and shape == '9'}",
-            f"at={'@' in core[1:-1]}", f"dots={min(core.count('.'), 4)}", f"letters={'a' in shape}",
-            f"first={core[:1] if core[:1] in '+(@0' else 'x'}", f"before={side(before)}", f"after={side(after)}"]
+            f"at={'@' in word[1:-1]}", f"dots={min(word.count('.'), 4)}", f"letters={'a' in shape}",
+            f"first={word[:1] if word[:1] in '+(@0' else 'x'}", f"before={side(before)}", f"after={side(after)}"]
 
 
 def marked_runs(text: str) -> Iterator[list[tuple[int, int, str, str]]]:
     """Runs of adjacent words with a digit or ``@``: (start, end, word before, word after) for each word."""
     run: list[tuple[int, int, str, str]] = []
-    m = _MARK.search(text)
-    while m:
-        start = m.start()
-        while start and not text[start - 1].isspace():
-            start -= 1
-        stop = _SPACE.search(text, m.end())
-        end = stop.start() if stop else len(text)
-        near = text[max(0, start - 40) : start].split()
-        if run and text[run[-1][1] : start].strip():
+    mark = _MARK.search(text)
+    while mark:
+        start = _word_start(text, mark.start())
+        end = _WORD.match(text, mark.start()).end()
+        last = start
+        while last and text[last - 1].isspace():
+            last -= 1
+        if run and run[-1][1] < last:
             yield run
             run = []
-        run.append((start, end, near[-1] if near else "", (text[end : end + 40].split() or [""])[0]))
-        m = _MARK.search(text, end)
+        after = _WORD.search(text, end)
+        run.append((start, end, text[_word_start(text, last) : last], after[0] if after else ""))
+        mark = _MARK.search(text, end)
     if run:
         yield run
 
 
+def _word_start(text: str, at: int) -> int:
+    while at and not text[at - 1].isspace():
+        at -= 1
+    return at
+
+
 class ChainModel:
     """A linear-chain conditional random field: weights per feature and label, and between neighbours."""
 
@@ -163,15 +181,18 @@ class ChainModel:
         self.features = {f: i for i, f in enumerate(sorted({f for run in runs for word in run for f in word}))}
         self.weights = np.zeros((len(self.features) + 1, _LABELS))
         self.steps = np.zeros((_LABELS + 1, _LABELS))  # the last row leads into the first word
-        self._fit(runs, labels, rounds)
+        self._fit([np.array([self._numbers(word) for word in run]) for run in runs], labels, rounds)
+
+    def _numbers(self, features: list[str]) -> list[int]:
+        """The weight row of each feature of a word; the last row for features without one."""
+        return [self.features.get(f, len(self.features)) for f in features]
 
-    def _index(self, runs: list) -> tuple[np.ndarray, np.ndarray]:
+    def _index(self, runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Feature numbers as (run, word, feature), padded with the last weight row, and the run lengths."""
         lengths = np.array([len(r) for r in runs])
-        index = np.full((len(runs), lengths.max(), 10), len(self.features))
+        index = np.full((len(runs), lengths.max(), runs[0].shape[1]), len(self.features), np.int32)
         for i, run in enumerate(runs):
-            for j, word in enumerate(run):
-                index[i, j] = [self.features.get(f, len(self.features)) for f in word]
+            index[i, : len(run)] = run
         return index, lengths
 
     def _fit(self, runs: list, labels: list, rounds: int) -> None:
@@ -211,45 +232,50 @@ class ChainModel:
                 value += 0.1 * momentum[k] / np.sqrt(scale[k] + 1e-6)
             self.weights[-1] = 0
 
-    def decode(self, runs: list) -> list[np.ndarray]:
+    def decode(self, runs: list[np.ndarray]) -> list[np.ndarray]:
         """The likeliest labels of each run (Viterbi), for runs of similar length together."""
         out: list = [None] * len(runs)
         order = sorted(range(len(runs)), key=lambda i: len(runs[i]))
-        for at in range(0, len(order), 512):
-            some = order[at : at + 512]
+        at = 0
+        while at < len(order):
+            stop = at + 1  # shorter runs are padded to the longest, so few long ones go together
+            while stop < len(order) and (stop + 1 - at) * len(runs[order[stop]]) <= _PADDED_WORDS:
+                stop += 1
+            some, at = order[at:stop], stop
             index, lengths = self._index([runs[i] for i in some])
             best = self.weights[index[:, 0]].sum(1) + self.steps[-1]
-            ends, back = [best], []
+            ends, back = [best.argmax(1).astype(np.int8)], []
             for j in range(1, index.shape[1]):
                 through = best[:, :, None] + self.steps[:-1]
-                back.append(through.argmax(1))
+                back.append(through.argmax(1).astype(np.int8))
                 best = through.max(1) + self.weights[index[:, j]].sum(1)
-                ends.append(best)
+                ends.append(best.argmax(1).astype(np.int8))
             for row, i in enumerate(some):
-                path = [int(ends[lengths[row] - 1][row].argmax())]
+                path = [int(ends[lengths[row] - 1][row])]
                 for j in range(lengths[row] - 2, -1, -1):
                     path.append(int(back[j][row, path[-1]]))
-                out[i] = np.array(path[::-1])
+                out[i] = np.array(path[::-1], np.int8)
         return out
 
     def spans(self, texts: list[str]) -> list[list[Span]]:
-        """The spans that the model finds in each text."""
+        """The spans that the model finds in each text, without tables of numbers that it takes for one long number."""
         runs = [(i, run) for i, text in enumerate(texts) for run in marked_runs(text)]
         found: list[list[Span]] = [[] for _ in texts]
-        features = [[shape_features(texts[i][s:e], b, a) for s, e, b, a in run] for i, run in runs]
+        features = [np.array([self._numbers(shape_features(texts[i][s:e], b, a)) for s, e, b, a in run], np.int32) for i, run in runs]
         for (i, run), path in zip(runs, self.decode(features)):
             open_kind = -1
-            for (start, end, _, _), label in zip(run, path):
+            for (start, end, _, _), label in zip(run, path.tolist()):
                 kind, goes_on = (label - 1) // 2 if label else -1, label and label % 2 == 0
-                core = _TRIM.match(texts[i][start:end])
-                if kind >= 0 and core[1]:
-                    place = (start + core.start(1), start + core.end(1))
+                inner = core(texts[i][start:end]) if kind >= 0 else (0, 0)
+                if inner[0] < inner[1]:
+                    place = (start + inner[0], start + inner[1])
                     if goes_on and open_kind == kind:
                         found[i][-1] = (kind, found[i][-1][1], place[1])
                     else:
                         found[i].append((kind, *place))
                 open_kind = kind
-        return found
+        return [[s for s in spans if s[0] == 0 or sum(map(str.isdigit, text[s[1] : s[2]])) <= _MOST_DIGITS]
+                for text, spans in zip(texts, found)]
 
 
 @functools.cache

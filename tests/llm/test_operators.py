@@ -253,3 +253,32 @@ def test_toxicity_is_learnt_from_whole_texts():
 def test_digest_of_no_spans_is_that_of_the_empty_string(spark):
     found = personal_data.find_personal_data(spark.createDataFrame([(None,)], "text string")).first()
     assert found.fixed_sha256 == hashlib.sha256(b"").hexdigest() and found.spans == ""
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p>One <![foo[x]]> two</p>", "One two"),
+    ("<article><header><h1>Title</h1></header><p>Body of it.</p><div class='related-work'>More.</div></article>", "Title\n\nBody of it.\n\nMore."),
+    ("<nav>menu</nav><p>Text &amp; more <!-- a", "Text & more"),
+    ("<table><tr><td>a<td>b<tr><td>c</table>", "a\n\nb\n\nc"),
+    ("<p>Text <a href='x", "Text"),
+])
+def test_malformed_pages_are_read_as_browsers_do(page, text):
+    assert main_text.main_text(page) == text
+
+
+def test_any_page_gives_a_text():
+    parts = ["<![", "]]>", "<!", "<?", "</", "<", ">", "&#xZ;", "<td>", "<li>", "</div>", "<table>", "word", "\"", "<!--", "<script>", "<a b=c"]
+    pick = random.Random(4)
+    for _ in range(3000):
+        main_text.main_text("".join(pick.choices(parts, k=12)))
+    assert len(main_text.main_text("<table>" + "<tr><td>some words" * 50_000)) == 50_000 * 12 - 2
+    assert main_text.main_text("<!--" * 100_000) == ""
+
+
+def test_long_words_and_long_tables_of_numbers():
+    # Invented addresses without a dot in their domain, which only the model finds.
+    model = personal_data.trained_model()
+    for name in ("aaa", "a" * 70):
+        assert personal_data.all_spans([f"mail {name}@localhost now"], model)[0][1] == [(0, 5, 15 + len(name))]
+    numbers = "12 345 " * 20_000
+    assert personal_data.all_spans([numbers, "call (020) 7946 0018 now"], model) == [([], []), ([], [(3, 5, 20)])]
