@@ -10,7 +10,7 @@ EVENT_FIELDS = ("user_id", "article_id", "timestamp", "category", "location", "d
 
 # The fixed event schema. String fields take JSON strings as they are and JSON numbers as their text;
 # the timestamp is kept as a variant so a JSON number (epoch seconds) can be told from a string. A value is
-# parsed as the only element of an array, which shows whether it is one object and nothing more.
+# parsed as the first of two elements of an array, which shows whether it is one object and nothing more.
 EVENT_SCHEMA = (
     "array<struct<user_id string, article_id string, timestamp variant, category string, location string, "
     "device_type string, session_id string>>"

@@ -18,6 +18,7 @@ DEVICES = ("mobile", "desktop", "tablet")
 # Relative standard deviation of the session estimate: 4096 registers (about 3 KB) per group keeps
 # small groups within max(1, 15%) of the exact count, where the 5% default does not.
 SESSION_RSD = 0.02
+_MARK = "end of value"
 _FIELDS = ("user_id", "article_id", "category", "location", "device_type", "session_id")
 
 
@@ -28,17 +29,20 @@ def decode_messages(messages: DataFrame, keep=("partition", "offset", "ingest_ts
     A NULL value, or anything other than a single JSON object, gives seven NULL fields and
     ``is_json`` false. String fields keep JSON strings exactly and take JSON numbers as text.
     """
+    # The value is parsed as an array with a mark behind it. Only if the value is one JSON value, and nothing in it
+    # closes the array early, does the mark come out as the second and last element.
     text = utf8_text("value")
     body = F.btrim(text, F.lit(" \t\n\r"))
     decoded = F.struct(
-        F.from_json(F.concat(F.lit("["), text, F.lit("]")), EVENT_SCHEMA, JSON_OPTIONS).alias("_d"),
+        F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"user_id":"{_MARK}"}}]')), EVENT_SCHEMA, JSON_OPTIONS).alias("_d"),
         (body.startswith(F.lit("{")) & body.endswith(F.lit("}"))).alias("_shape"),
     )
     # A one-row generator keeps later filters on event fields (say, on the event time) above the
     # parse; otherwise the optimizer copies the parse into the filter and each value is parsed twice.
     staged = messages.select(*keep, F.inline(F.array(decoded)))
-    is_json = F.coalesce((F.size("_d") == 1) & F.get("_d", F.lit(0)).isNotNull() & F.col("_shape"), F.lit(False))
-    staged = staged.select(*keep, F.get("_d", F.lit(0)).alias("_d"), is_json.alias("is_json"))
+    first, last = F.get("_d", F.lit(0)), F.get("_d", F.lit(1))
+    is_json = F.coalesce((F.size("_d") == 2) & first.isNotNull() & (last["user_id"] == _MARK) & F.col("_shape"), F.lit(False))
+    staged = staged.select(*keep, first.alias("_d"), is_json.alias("is_json"))
     fields = [F.when(F.col("is_json"), F.col("_d")[f]).alias(f) for f in _FIELDS]
     ts = F.when(F.col("is_json"), event_time(F.col("_d")["timestamp"])).alias("timestamp")
     return staged.select(*keep, "is_json", *fields[:2], ts, *fields[2:])

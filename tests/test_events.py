@@ -175,9 +175,11 @@ def test_session_activity(spark):
 
 
 def test_only_one_json_object_per_message_is_accepted(spark):
-    # Made-up values: two objects, trailing text, single quotes, a bare NaN, an array, and two valid ones.
+    # Made-up values: two objects, trailing text, single quotes, a bare NaN, arrays, brackets that end an array
+    # early, and two valid ones.
     values = ['{"user_id":"u1"}{"user_id":"u2"}', '{"user_id":"u1"} junk }', "{'user_id':'u1'}", '{"user_id":NaN}',
-              '[{"user_id":"u1"}]', '{"user_id":"u1"},{"user_id":"u2"}', ' {"user_id":"u1"} ', '{"user_id":7,"x":{"y":[1]}}']
+              '[{"user_id":"u1"}]', '{"user_id":"u1"},{"user_id":"u2"}', '{"user_id":"u1"}]}',
+              '{"user_id":"u1"}] [{"user_id":"u2"}', '{"user_id":"u1"}],[{}', ' {"user_id":"u1"} ', '{"user_id":7,"x":{"y":[1]}}']
     rows = [(0, i, v.encode()) for i, v in enumerate(values)]
     got = ev.parse_events(spark.createDataFrame(rows, "partition int, offset bigint, value binary")).orderBy("offset").collect()
-    assert [r.user_id for r in got] == [None] * 6 + ["u1", "7"]
+    assert [r.user_id for r in got] == [None] * 9 + ["u1", "7"]
