@@ -1,12 +1,18 @@
 """Finding benchmark items in documents, as whole passages or with small changes.
 
 Documents are compared with items of a benchmark in windows of each item's own number of words, by their
-five-word shingles; a document with fewer words is one window. A shingle of an item weighs the less the more distinct items of the whole benchmark have it;
-what a window has besides weighs as much as the item's shingles do on average. An index from shingles to items
-gives the items of which a text has enough weight to reach the threshold, and only their windows are compared.
+five-word shingles; a document with fewer words is one window. Windows and items have SimHash fingerprints of 128
+bits, each the majority of its shingles' hash bits. Fingerprints that differ in at most 31 bits have one of 16 blocks
+in which at most one bit differs, so a table of items by block, which lists each item under all such values, finds
+every item within that radius. Its shingles then decide: a shingle weighs the less the more distinct items of the
+whole benchmark have it, and what a window has besides weighs as much as the item's shingles do on average.
+
+Only windows with enough weight of shingles that occur in the benchmark get a fingerprint; no other window can reach
+the threshold. At a similarity of 0.8, about one fingerprint in 500 lies beyond the radius.
 
 The benchmark is the query set: it goes to the tasks in blocks of bounded size, and documents are never
-shuffled. A NULL text is empty; items of fewer than five words are too short to tell and never found.
+shuffled. A NULL text is empty. Items of fewer than five words are found where they occur word for word; they are too
+short to make a document contaminated.
 """
 
 from __future__ import annotations
@@ -23,6 +29,10 @@ from quire.llm import textbytes
 from quire.llm.storage import save
 
 SHINGLE = 5
+_BLOCKS = 16  # of 8 bits
+RADIUS = 2 * _BLOCKS - 1
+_PIECE = 1 << 14
+_WEIGHT = 1 << 10  # whole numbers keep the sums of a window the same wherever it lies
 
 
 class BenchmarkIndex:
@@ -48,6 +58,27 @@ class BenchmarkIndex:
         self.mean = self.total / np.maximum(np.bincount(self.items, minlength=len(self.words)), 1)
         self.seen = np.zeros(1 << 20, bool)
         self.seen[_low(self.known)] = True
+        self._index_fingerprints(shingles, owner)
+        self.short = _short_items(items.column(text).combine_chunks(), self.words)
+
+    def _index_fingerprints(self, shingles: np.ndarray, owner: np.ndarray) -> None:
+        """Fingerprints of the items, and a table of items by window width, block and block value."""
+        item = np.flatnonzero(self.words >= SHINGLE)
+        sizes = self.words[item] - SHINGLE + 1
+        self.widths, rank = np.unique(sizes, return_inverse=True)
+        self.least = np.full(len(self.widths), np.inf)  # weight that a window needs for the lightest item of its width
+        np.minimum.at(self.least, rank, self.threshold * self.total[item])
+        self.prints = np.zeros((len(self.words), _BLOCKS), np.uint8)
+        first = np.searchsorted(owner, item)
+        for at, begin, size in zip(item, first, sizes):
+            own = shingles[begin : begin + size]
+            self.prints[at] = _fingerprints(_votes(own, self.places(own), self.weights), np.array([0]), size)[0]
+        near = self.prints[item][:, :, None] ^ np.array([0, *(1 << np.arange(8))], np.uint8)
+        keys = ((rank[:, None] * _BLOCKS + np.arange(_BLOCKS))[:, :, None] * 256 + near).ravel()
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.first_listed = np.unique(keys[order], return_index=True)
+        self.first_listed = np.append(self.first_listed, len(keys))
+        self.listed = np.repeat(item, near[0].size if len(item) else 0)[order]
 
     def places(self, shingles: np.ndarray) -> np.ndarray:
         """Where each shingle is among the known ones, -1 for those that no item has."""
@@ -66,18 +97,51 @@ class BenchmarkIndex:
         found = []
         for row in np.unique(owner[places >= 0]):
             own = slice(ends[row], ends[row + 1])
-            for item in self._candidates(places[own]):
+            for item in self._candidates(shingles[own], places[own]):
                 if match := self._best_window(shingles[own], places[own], item):
                     found.append((int(row), int(item), *match))
         return found
 
-    def _candidates(self, places: np.ndarray) -> np.ndarray:
-        """Items of whose weight the text has as much as the threshold asks for."""
-        known = np.unique(places[places >= 0])
-        counts = self.first[known + 1] - self.first[known]
-        at = np.repeat(self.first[known] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        items, of = np.unique(self.items[at], return_inverse=True)
-        return items[np.bincount(of, np.repeat(self.weights[known], counts)) >= self.threshold * self.total[items] - 1e-9]
+    def _candidates(self, shingles: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Items with a fingerprint near that of a window of their own width."""
+        sums = np.concatenate(([0.0], np.cumsum(np.where(places >= 0, self.weights[places], 0))))
+        starts = []
+        for width, least in zip(np.minimum(self.widths, len(shingles)), self.least):
+            starts.append(np.flatnonzero(sums[width:] - sums[:-width] >= least - 1e-9))
+        found = [np.zeros(0, int)]
+        reach = int(self.widths[-1]) if len(self.widths) else 0
+        for piece in np.unique(np.concatenate([np.zeros(0, int), *starts]) // _PIECE) * _PIECE:
+            here = slice(piece, piece + _PIECE + reach)
+            votes = _votes(shingles[here], places[here], self.weights)
+            for rank, every in enumerate(starts):
+                some = every[(every >= piece) & (every < piece + _PIECE)]
+                if len(some):
+                    found.append(self._near(rank, _fingerprints(votes, some - piece, min(int(self.widths[rank]), len(shingles)))))
+        return np.unique(np.concatenate(found))
+
+    def _near(self, rank: int, prints: np.ndarray) -> np.ndarray:
+        """Items of one width whose fingerprint lies within the radius of one of ``prints``."""
+        keys = (rank * _BLOCKS + np.arange(_BLOCKS)) * 256 + prints
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        window, block = np.nonzero(self.keys[at] == keys)
+        at = at[window, block]
+        counts = self.first_listed[at + 1] - self.first_listed[at]
+        places = np.repeat(self.first_listed[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        pairs = np.unique(np.repeat(window, counts) * len(self.words) + self.listed[places])
+        window, item = np.divmod(pairs, len(self.words))
+        return item[np.bitwise_count(prints[window] ^ self.prints[item]).sum(axis=1) <= RADIUS]
+
+    def search_short(self, texts: pa.Array) -> list[tuple[int, int, int, int, float]]:
+        """The first place in each text at which an item of fewer than five words occurs word for word."""
+        found = []
+        for size, (known, items) in self.short.items():
+            hashes, owner, words = _shingles(texts, size)
+            first = np.cumsum(np.maximum(words - size + 1, np.minimum(words, 1)))
+            at = np.flatnonzero(np.isin(hashes, known) & (words[owner] >= size))
+            place = at - np.concatenate(([0], first))[owner[at]]
+            for begin, row, value in zip(place, owner[at], hashes[at]):
+                found += [(int(row), int(item), int(begin), size, 1.0) for item in items[known == value]]
+        return [match for i, match in enumerate(sorted(found)) if not i or sorted(found)[i - 1][:2] != match[:2]]
 
     def _best_window(self, shingles: np.ndarray, places: np.ndarray, item: int) -> tuple[int, int, float] | None:
         width = min(int(self.words[item]) - SHINGLE + 1, len(shingles))
@@ -99,11 +163,36 @@ class BenchmarkIndex:
         return best
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _votes(shingles: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Running sums of the shingles' hash bits, weight for ones and against zeros; those not in the benchmark weigh 1."""
+    weight = np.where(places >= 0, weights[places], 1.0) if len(weights) else np.ones(len(places))
+    bits = np.stack([shingles, textbytes.mix(shingles)], axis=1).view(np.uint8)
+    signs = np.unpackbits(bits, axis=1).astype(np.int32) * 2 - 1
+    sums = np.zeros((len(shingles) + 1, signs.shape[1]), np.int32)
+    np.cumsum(signs * np.rint(weight * _WEIGHT).astype(np.int32)[:, None], axis=0, dtype=np.int32, out=sums[1:])
+    return sums
+
+
+def _fingerprints(votes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The majority of each bit over ``width`` shingles from each start, as bytes."""
+    return np.packbits(votes[starts + width] > votes[starts], axis=1)
+
+
+def _short_items(texts: pa.Array, words: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By number of words below a shingle's: the hashes of whole items and the items."""
+    short = {}
+    for size in range(1, SHINGLE):
+        items = np.flatnonzero(words == size)
+        if len(items):
+            short[size] = _shingles(texts.take(pa.array(items)), size)[0], items
+    return short
+
+
+def _shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = textbytes.text_bytes(texts)
     data = textbytes.lower_ascii(data)
     starts, ends, first = textbytes.find_words(data, offsets)
-    shingles, owner = textbytes.shingle_hashes(textbytes.hash_ranges(data, starts, ends), first, SHINGLE)
+    shingles, owner = textbytes.shingle_hashes(textbytes.hash_ranges(data, starts, ends), first, size)
     return shingles, owner, np.diff(first)
 
 
@@ -154,7 +243,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in textbytes.row_slices(batches, text):
-                if matches := index.value.search(batch.column(text)):
+                if matches := index.value.search(batch.column(text)) + index.value.search_short(batch.column(text)):
                     row, item, first, words, alike = zip(*matches)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(doc_id).take(pa.array(row)), index.value.ids.take(pa.array(item)),
@@ -166,7 +255,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                       item_text: str = "text", threshold: float = 0.8, block: int = 20_000) -> DataFrame:
-    """``docs`` without the rows in whose text an item of the benchmark is found."""
+    """``docs`` without the rows in whose text an item of five words or more is found."""
     for items in indexes(benchmark, item_id, item_text, threshold, block):
         index = docs.sparkSession.sparkContext.broadcast(items)
 

@@ -182,7 +182,7 @@ def test_benchmark_items_are_found_whole_or_changed(spark, odd_docs):
                                   (3, words(200, 15)), (None, None)], "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, "too short"), (None, None)], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.first_word) for r in decontamination.find_items(docs, items).collect()}
-    assert found == {(1, 7, 40), (2, 7, 50)}
+    assert found == {(1, 7, 40), (2, 7, 50)}  # no text has the short item
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {3, None}
     assert decontamination.find_items(docs, items.limit(0)).count() == 0
 
@@ -282,3 +282,41 @@ def test_long_words_and_long_tables_of_numbers():
         assert personal_data.all_spans([f"mail {name}@localhost now"], model)[0][1] == [(0, 5, 15 + len(name))]
     numbers = "12 345 " * 20_000
     assert personal_data.all_spans([numbers, "call (020) 7946 0018 now"], model) == [([], []), ([], [(3, 5, 20)])]
+
+
+def test_items_are_found_by_fingerprint_as_by_comparing_every_window(spark):
+    # Invented items, and documents that hold one of them with up to six words changed, removed or added.
+    pick = random.Random(9)
+    items = [(i, words(pick.randint(12, 70), 100 + i)) for i in range(60)]
+    docs = []
+    for i in range(400):
+        passage = items[i % 60][1].split()
+        for _ in range(pick.randint(0, 6)):
+            at = pick.randrange(len(passage))
+            passage[at : at + pick.randint(0, 1)] = ["new"] * pick.randint(0, 1)
+        docs.append((i, f"{words(pick.randint(0, 50), i)} {' '.join(passage)} {words(pick.randint(0, 50), 500 + i)}"))
+
+    def shingles(text):
+        return [tuple(text[i : i + 5]) for i in range(len(text) - 4)]
+
+    expected = set()
+    for i, text in docs:
+        own = shingles(text.split())
+        for item, item_text in items:
+            known = set(shingles(item_text.split()))
+            if known & set(own):
+                windows = [set(own[s : s + len(item_text.split()) - 4]) for s in range(max(1, len(own) - len(item_text.split()) + 5))]
+                if max(len(w & known) / len(w | known) for w in windows) >= 0.8:
+                    expected.add((i, item))
+    found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    found = {(r.doc_id, r.item_id) for r in found}
+    assert found <= expected and len(expected) > 100 and len(found) >= 0.98 * len(expected)
+
+
+def test_short_items_are_found_word_for_word(spark):
+    docs = spark.createDataFrame([(1, "a too Short b too short"), (2, "too shorter"), (3, "yes"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(8, "Too short"), (9, "yes"), (10, words(20, 1))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in decontamination.find_items(docs, items).collect()}
+    assert found == {(1, 8, 1, 2), (3, 9, 0, 1)}
+    assert decontamination.drop_contaminated(docs, items).count() == 4
