@@ -31,13 +31,15 @@ def segment_chapters(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     """(book, line_no, line) -> (book, seq, chapter_id, chapter_title, text)."""
     flagged = lines.select("book", "line_no", strip_unicode("line").alias("s"), is_heading("line").alias("is_head"))
 
-    # Headings are few (one per chapter); number them once and keep them for the joins below.
-    headings = flagged.filter("is_head").select("book", "line_no", "s")
-    heads = materialize(rank_within(headings, ["book"], "line_no", "seq"))
+    # One pass finds what is known of each block of lines: its headings, which are few, and its last line.
+    heading = F.when(F.col("is_head"), F.struct("line_no", "s"))
+    blocks = materialize(flagged.groupBy("book", block_of("line_no", block).alias("blk")).agg(
+        F.collect_list(heading).alias("headings"), F.max("line_no").alias("last_line")))
+    heads = materialize(rank_within(blocks.select("book", F.inline("headings")), ["book"], "line_no", "seq"))
     following = heads.select(
         "book", (F.col("seq") - 1).alias("seq"), F.col("line_no").alias("next_head"), F.col("s").alias("next_s")
     )
-    last_lines = lines.groupBy("book").agg(F.max("line_no").alias("last_line"))
+    last_lines = blocks.groupBy("book").agg(F.max("last_line").alias("last_line"))
     chapters = materialize(
         heads.join(following, ["book", "seq"], "left")
         .join(last_lines, "book")

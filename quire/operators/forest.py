@@ -6,9 +6,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.operators.positions import running_total
+from quire.session import materialize
+
 # The nine model features, in vector order: six name counts, then three length statistics.
 FEATURES = (
     "maren", "tobin", "ysolt", "corvane", "skarn", "hadrek",
@@ -18,9 +21,9 @@ LABEL = "importance"
 SPLITS = ("train", "validation", "test")
 HELD_OUT = ("validation", "test")
 
-# Training rows per partition of the fixed training layout. The partition count follows from the row
-# count alone, so the same rows and seed grow the same trees on any cluster, and it grows with the data.
-TRAIN_ROWS_PER_PARTITION = 1_000_000
+# Partitions of the training layout. They are the same for every input, so the same rows and seed grow the same
+# trees on any cluster, and a few more rows change no more than they have to.
+TRAIN_PARTITIONS = 64
 
 
 def _row_hash(df: DataFrame, cols, seed: int):
@@ -100,17 +103,14 @@ def train_forest(
     num_trees: int = 8,
     max_depth: int = 3,
     seed: int = 42,
-    partitions: int | None = None,
+    partitions: int = TRAIN_PARTITIONS,
 ) -> PipelineModel:
     """Fit the assembler and random forest on complete training rows.
 
     Bootstrap sampling in MLlib depends on partitioning and row order, so rows are first laid out
-    deterministically: hashed into a number of partitions that depends only on the row count
-    (``partitions`` overrides it) and sorted within them.
+    deterministically: hashed into a fixed number of partitions and sorted within them.
     """
     rows = complete_rows(train, features, label).select(*features, F.col(label).cast("double").alias(label))
-    if partitions is None:
-        partitions = max(1, -(-rows.count() // TRAIN_ROWS_PER_PARTITION))
     h = _row_hash(rows, rows.columns, seed)
     laid_out = rows.withColumn("_h", h).repartition(partitions, "_h").sortWithinPartitions("_h", *rows.columns)
     return forest_pipeline(features, label, num_trees, max_depth, seed).fit(laid_out.drop("_h"))
@@ -132,6 +132,27 @@ def predict(model: PipelineModel, df: DataFrame, features=FEATURES) -> DataFrame
     )
 
 
+def doubts(df: DataFrame, by: str = "book", folds: int = 5, features=FEATURES, label: str = LABEL, seed: int = 42) -> DataFrame:
+    """Complete labelled rows with ``doubt``: how likely the opposite label is by a forest that never saw their book.
+
+    The books are dealt into ``folds`` parts in turn, and each part is judged by a forest trained on the others, so any
+    two books are enough. With a single book there is nothing to learn from, and the doubt is NULL.
+    """
+    books = running_total(df.select(by).distinct().withColumn("_one", F.lit(1)), [by], "_one", "_place")
+    rows = materialize(complete_rows(df, features, label).join(books.select(by, (F.col("_place") % folds).alias("_fold")), by))
+    judged = rows.limit(0).withColumn("probability", F.lit(None).cast("double"))
+    used = sorted(row[0] for row in rows.select("_fold").distinct().collect())
+    for fold in used:
+        own = rows.filter(F.col("_fold") == fold)
+        if len(used) > 1:
+            model = train_forest(rows.filter(F.col("_fold") != fold), features, label, seed=seed)
+            judged = judged.unionByName(predict(model, own, features).drop("prediction"))
+        else:
+            judged = own.withColumn("probability", F.lit(None).cast("double"))
+    doubt = F.when(F.col(label) == 1, 1 - F.col("probability")).otherwise(F.col("probability"))
+    return judged.select(*df.columns, doubt.alias("doubt"))
+
+
 def score_unlabelled(df: DataFrame, features=FEATURES, label: str = LABEL, seed: int = 42) -> DataFrame:
     """The rows without a label, scored by a forest trained on all labelled ones: input columns, probability, prediction.
 
@@ -151,59 +172,22 @@ def score_unlabelled(df: DataFrame, features=FEATURES, label: str = LABEL, seed:
     return scored.unionByName(unlabelled.filter(lacking).withColumn("probability", nothing).withColumn("prediction", nothing))
 
 
-def auc(df: DataFrame, score: str, label: str = LABEL, by=(), buckets: int = 1000) -> DataFrame:
+def auc(df: DataFrame, score: str, label: str = LABEL, by=()) -> DataFrame:
     """(by..., positives, negatives, auc): exact ROC AUC of ``score`` for a 0/1 ``label``.
 
     AUC is the share of (positive, negative) pairs in which the positive scores higher, ties counting
-    half; NULL when a class is missing. Without ``by`` there is always one row. Rows are first reduced to one per distinct score. Scores are
-    then cut into approximate-quantile buckets, so the running count of higher-scoring positives is a
-    small per-bucket prefix sum plus a sort within one bucket, never a sort of everything in one task.
+    half; NULL when a class is missing. Without ``by`` there is always one row. Rows are first reduced to one per
+    distinct score; how many positives score higher is a running total over these, taken range by range.
     """
-    by = list(by)
-    grp = by if by else ["_all"]
     rows = df.filter(F.col(label).isin(0, 1) & F.col(score).isNotNull())
-    if not by:
-        rows = rows.withColumn("_all", F.lit(0))
-    s = F.col(score).cast("double")
-    per_score = rows.groupBy(*grp, s.alias("_s")).agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("_p"),
-        F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).alias("_n"),
-    )
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = per_score.groupBy(*grp).agg(F.percentile_approx("_s", probs, 10 * buckets).alias("_edges"))
-    bucketed = per_score.join(F.broadcast(edges), grp).withColumn(
-        "_b", F.size(F.filter("_edges", lambda e: e < F.col("_s")))
-    )
-    higher_buckets = Window.partitionBy(*grp).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = (
-        bucketed.groupBy(*grp, "_b")
-        .agg(F.sum("_p").alias("_bp"))
-        .select(*grp, "_b", F.coalesce(F.sum("_bp").over(higher_buckets), F.lit(0)).alias("_above"))
-    )
-    higher_in_bucket = Window.partitionBy(*grp, "_b").orderBy(F.col("_s").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    contrib = bucketed.join(F.broadcast(per_bucket), [*grp, "_b"]).select(
-        *grp,
-        "_p",
-        "_n",
-        (
-            F.col("_n")
-            * (F.col("_above") + F.coalesce(F.sum("_p").over(higher_in_bucket), F.lit(0)) + 0.5 * F.col("_p"))
-        ).alias("_wins"),
-    )
-    out = contrib.groupBy(*by).agg(
-        F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("positives"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("negatives"),
-        F.sum("_wins").alias("_wins"),
-    )
-    out = out.select(
-        *by,
-        "positives",
-        "negatives",
-        F.when(
-            (F.col("positives") > 0) & (F.col("negatives") > 0),
-            F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives")),
-        ).alias("auc"),
-    )
-    return out
+    per_score = rows.groupBy(*by, F.col(score).cast("double").alias("_s")).agg(
+        F.count(F.when(F.col(label) == 1, 1)).alias("_p"), F.count(F.when(F.col(label) == 0, 1)).alias("_n"))
+    placed = running_total(per_score, [*by, F.col("_s").desc()], "_p", "_above")
+    # The running total goes over all groups; what lies before a group is taken off again.
+    sums = placed.groupBy(*by).agg(
+        F.coalesce(F.sum("_p"), F.lit(0)).alias("positives"), F.coalesce(F.sum("_n"), F.lit(0)).alias("negatives"),
+        F.sum(F.col("_n") * (F.col("_above") + 0.5 * F.col("_p"))).alias("_wins"), F.min("_above").alias("_before"))
+    wins = F.col("_wins") - F.col("_before").cast("double") * F.col("negatives")
+    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    return sums.select(*by, "positives", "negatives",
+                       F.when(both, wins / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc"))

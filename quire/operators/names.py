@@ -108,9 +108,10 @@ def anchor_mentions_all(
     if not lengths:
         return chapters.sparkSession.createDataFrame([], "anchor string, word string, count bigint")
 
-    row_runs = chapters.select(
-        *keys, F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0))).alias("run")
-    ).filter(F.length("run") >= lengths[0])
+    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0))
+    # Each row's runs, kept because they are needed twice: to find all runs there are, and the rows of those that count.
+    row_runs = materialize(chapters.select(*keys, F.filter(found, lambda run: F.length(run) >= lengths[0]).alias("runs")))
+    row_runs = row_runs.select(*keys, F.explode("runs").alias("run"))
     # Every substring of a run that is as long as some vocabulary word, beside the run's number, so a long
     # run is not copied for each of its letters.
     runs = materialize(row_runs.select("run").distinct().withColumn("id", F.monotonically_increasing_id()))

@@ -1,16 +1,26 @@
-"""What readers do with articles: the audience of each category, and the way from one article to the next."""
+"""What readers do with articles: audiences, the way from one article to the next, reading times and return visits."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.operators.events import decode_messages
+from quire.operators.events import decode_messages, suspicious_users
 from quire.session import materialize
 
 _DAY_MICROS = 86_400_000_000
 
 
+def utc_day(time: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(_DAY_MICROS)).cast("int"))
+
+
+def message_digest() -> Column:
+    """What tells one event from another: a digest of a message's key, NULL or not, and value."""
+    return F.unhex(F.sha2(F.concat(F.coalesce(F.sha2("key", 256), F.lit("")).cast("binary"), F.col("value")), 256))
+
+
 def next_articles(events: DataFrame, block_seconds: int = 60) -> DataFrame:
     """(article_id, next_article_id, sessions): in how many sessions readers went from one article to another.
 
@@ -46,13 +56,11 @@ def audience(messages: DataFrame) -> DataFrame:
     Messages are compared by digest. They first shrink to one row for each day, category, user and session, so the
     four levels and the distinct counts never expand single events, however many one user sends.
     """
-    digest = F.unhex(F.sha2(F.concat(F.coalesce(F.sha2("key", 256), F.lit("")).cast("binary"), F.col("value")), 256))
-    # The digest comes first: the event fields follow from the value, so grouping by them as well adds no groups.
-    events = decode_messages(messages.withColumn("digest", digest), keep=("digest",)).filter(
+    # The event fields follow from the value, so telling events apart by them as well adds none.
+    events = decode_messages(messages.withColumn("digest", message_digest()), keep=("digest",)).filter(
         "timestamp is not null and article_id is not null")
-    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(_DAY_MICROS)).cast("int")).alias("day")
     fields = ("day", "category", "user_id", "session_id")
-    once = events.select("digest", day, *fields[1:]).distinct()
+    once = events.select("digest", utc_day("timestamp").alias("day"), *fields[1:]).distinct()
     visits = once.groupBy(*fields).agg(F.count("*").alias("views"))
     day, category = F.col("day"), F.col("category")
     levels = visits.groupingSets([[day, category], [day], [category], []], day, category).agg(
@@ -60,3 +68,44 @@ def audience(messages: DataFrame) -> DataFrame:
         F.count_distinct("session_id").alias("sessions"))
     level = F.element_at(F.array(*map(F.lit, ("day_category", "day", "category", "all"))), F.col("grouping").cast("int") + 1)
     return levels.select(level.alias("level"), "day", "category", "views", "readers", "sessions").filter("views > 0")
+
+
+def reading_times(events: DataFrame, block_seconds: int = 60) -> DataFrame:
+    """(article_id, views, timed_views, median_seconds): how long readers stay before the next event of their session.
+
+    Events without session or time are left out, as are all events of the users that :func:`suspicious_users` lists.
+    Views equal in session, article and time count once. A view lasts until the next later time at which its session
+    has any event; the last ones of a session are not timed. The median is exact up to a hundredth of a percent in rank.
+
+    Like the steps between articles, times are put in line within blocks of a session and then from block to block.
+    """
+    crawlers = suspicious_users(events).select("user_id").distinct()
+    kept = events.filter("session_id is not null and timestamp is not null").join(crawlers, "user_id", "left_anti")
+    at = F.unix_micros("timestamp").alias("at")
+    block = F.floor(F.col("at") / F.lit(block_seconds * 1_000_000)).alias("block")
+    moments = materialize(kept.select("session_id", at, "article_id").groupBy("session_id", block, "at").agg(
+        F.collect_set("article_id").alias("articles")))
+    onwards = F.lead("first").over(Window.partitionBy("session_id").orderBy("block"))
+    blocks = moments.groupBy("session_id", "block").agg(F.min("at").alias("first")).select("session_id", "block", onwards.alias("then"))
+    later = F.lead("at").over(Window.partitionBy("session_id", "block").orderBy("at"))
+    timed = moments.withColumn("later", later).join(blocks, ["session_id", "block"])
+    seconds = (F.coalesce("later", "then") - F.col("at")) / F.lit(1_000_000.0)
+    views = timed.select(F.explode("articles").alias("article_id"), seconds.alias("seconds"))
+    return views.groupBy("article_id").agg(
+        F.count("*").alias("views"), F.count("seconds").alias("timed_views"),
+        F.percentile_approx("seconds", 0.5, 10_000).alias("median_seconds"))
+
+
+def retention(events: DataFrame) -> DataFrame:
+    """(first_day, days_later, readers, share): how many of the readers first seen on a day have events on later days.
+
+    Days are UTC dates; only events with user, article and time count. ``share`` is relative to all readers first seen
+    on ``first_day``. Each reader shrinks to the set of their days before anything else, so no reader is too active.
+    """
+    seen = events.filter("user_id is not null and article_id is not null").select("user_id", utc_day("timestamp").alias("day"))
+    readers = seen.filter("day is not null").groupBy("user_id").agg(F.collect_set("day").alias("days"))
+    visits = readers.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    counts = visits.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count("*").alias("readers"))
+    # Everybody is there on the first day, and there is one row per pair of days.
+    everybody = F.max("readers").over(Window.partitionBy("first_day"))
+    return counts.withColumn("share", F.col("readers") / everybody)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quire.operators import events as ev
 from quire.operators import reading
-from quire.session import work_path
+from quire.session import materialize, work_path
+from quire.sources import history
 from quire.sources.tables import read_table, spread
 
 
@@ -106,3 +107,23 @@ def next_articles(spark: SparkSession, base_dir: str) -> DataFrame:
 def audience_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views, readers and sessions per day and category, per day, per category and in all."""
     return reading.audience(messages(spark, base_dir))
+
+
+def article_reading_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views and median reading time of each article, without crawlers."""
+    return reading.reading_times(materialize(parsed(spark, base_dir).select("user_id", "session_id", "article_id", "timestamp")))
+
+
+def reader_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the readers first seen on each day, how many come back on each later day."""
+    return reading.retention(parsed(spark, base_dir))
+
+
+def daily_event_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the messages into an event history by event day, one run per day of arrival; returns the history."""
+    out = out_dir or work_path(spark, "event_history")
+    table = messages(spark, base_dir)
+    arrived = reading.utc_day("ingest_ts")
+    for (day,) in sorted(table.select(arrived).distinct().collect()):
+        history.load_messages(table.filter(arrived == F.lit(day)), out)
+    return history.read_history(spark, out)

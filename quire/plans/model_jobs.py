@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import features as feat
 from quire.operators import forest
-from quire.session import materialize
+from quire.session import materialize, work_path
 from quire.sources.tables import read_table, spread
 
 SEED = 42
@@ -28,7 +29,8 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _usable_split(df: DataFrame, seed: int, keys=None) -> DataFrame:
-    return forest.split_rows(forest.complete_rows(df), seed=seed, keys=keys)
+    """Complete labelled rows with their split, computed once for training and scoring."""
+    return materialize(forest.split_rows(forest.complete_rows(df), seed=seed, keys=keys))
 
 
 def _train(df: DataFrame, seed: int):
@@ -67,7 +69,7 @@ def predict_chapters(spark: SparkSession, base_dir: str, seed: int = SEED) -> Da
 
 def held_out_auc(scored: DataFrame, score: str = "probability") -> DataFrame:
     """(split, rows, auc) for the validation and test splits; empty or one-class splits get NULL."""
-    spark = scored.sparkSession
+    spark, scored = scored.sparkSession, materialize(scored.select("split", score, forest.LABEL))
     splits = spark.createDataFrame([(s,) for s in forest.HELD_OUT], "split string")
     counts = scored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     areas = forest.auc(scored, score, by=("split",)).select("split", "auc")
@@ -98,7 +100,7 @@ def labelled_chapter_training(spark: SparkSession, base_dir: str, seed: int = SE
     """From chapter texts and hand labels: features, agreed labels, split by (book, row_no), train, AUC."""
     chapters = read_table(spark, base_dir, "chapter_texts")
     labels = read_table(spark, base_dir, "chapter_labels")
-    labelled = materialize(feat.labelled_chapter_features(chapters, labels))
+    labelled = feat.labelled_chapter_features(chapters, labels)
     return held_out_auc(_held_out_predictions(labelled, seed, keys=("book", "row_no")))
 
 
@@ -108,3 +110,38 @@ def unlabelled_chapter_scores(spark: SparkSession, base_dir: str, seed: int = SE
     rows = materialize(feat.features_with_labels(chapters, read_table(spark, base_dir, "chapter_labels")))
     scored = forest.score_unlabelled(rows, seed=seed)
     return scored.select("book", "row_no", "chapter_id", "chapter_title", "probability", "prediction")
+
+
+def label_review(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
+    """The hand labels by how much a forest trained on other books doubts them, the most doubtful first."""
+    judged = forest.doubts(labelled_features(spark, base_dir), seed=seed)
+    return judged.select("book", "chapter_id", "chapter_title", "importance", "doubt").orderBy(F.col("doubt").desc_nulls_last())
+
+
+def forest_selection(spark: SparkSession, base_dir: str, trees=(8, 16, 32), depths=(3, 5, 7), seed: int = SEED,
+                     out_dir: str | None = None) -> DataFrame:
+    """Validation AUC of forests of several sizes and depths, and the test AUC of the best, which is saved.
+
+    The chosen model lies in the folder ``model`` of ``out_dir``; the test rows are scored with the model loaded from there.
+    """
+    rows = _usable_split(labelled_features(spark, base_dir), seed)
+    train, validation = (rows.filter(F.col("split") == split) for split in ("train", "validation"))
+    combinations = [(n, depth) for n in sorted(trees) for depth in sorted(depths)]
+    areas, models = {}, {}
+    if not train.isEmpty() and validation.select(forest.LABEL).distinct().count() == 2:
+        scored = None
+        for n, depth in combinations:
+            models[n, depth] = forest.train_forest(train, num_trees=n, max_depth=depth, seed=seed)
+            found = forest.predict(models[n, depth], validation).select(
+                F.lit(n).alias("trees"), F.lit(depth).alias("depth"), "probability", forest.LABEL)
+            scored = found if scored is None else scored.unionAll(found)
+        areas = {(r.trees, r.depth): r.auc for r in forest.auc(scored, "probability", by=("trees", "depth")).collect()}
+    best = max(areas, key=lambda c: (areas[c], -c[0], -c[1]), default=None)
+    test_area = None
+    if best:
+        path = f"{out_dir or work_path(spark, 'forest_selection')}/model"
+        models[best].save(path)
+        test = forest.predict(PipelineModel.load(path), rows.filter(F.col("split") == "test"))
+        test_area = forest.auc(test, "probability").first().auc
+    result = [(n, depth, areas.get((n, depth)), (n, depth) == best, test_area if (n, depth) == best else None) for n, depth in combinations]
+    return spark.createDataFrame(result, "trees int, depth int, validation_auc double, chosen boolean, test_auc double")

@@ -30,7 +30,7 @@ def brute_auc(pairs):
 @given(st.lists(st.tuples(st.sampled_from([0.0, 0.5, 1.0, 2.0, 2.5, -1.0]), st.sampled_from([0, 1, None])), max_size=40))
 def test_auc_equals_pair_count(spark, rows):
     df = spark.createDataFrame(rows or [(0.0, None)], "score double, importance int")
-    got = forest.auc(df, "score", buckets=3).collect()
+    got = forest.auc(df, "score").collect()
     expected = brute_auc([(s, y) for s, y in rows if y is not None])
     assert len(got) == 1
     assert got[0].positives == sum(1 for _, y in rows if y == 1)
@@ -42,7 +42,7 @@ def test_auc_per_group_with_many_scores(spark):
     rnd = random.Random(7)
     rows = [(g, rnd.random(), rnd.randint(0, 1)) for g in ("a", "b") for _ in range(3000)]
     df = spark.createDataFrame(rows, "split string, score double, importance int")
-    got = {r.split: r.auc for r in forest.auc(df, "score", by=("split",), buckets=50).collect()}
+    got = {r.split: r.auc for r in forest.auc(df, "score", by=("split",)).collect()}
     for g in ("a", "b"):
         assert got[g] == pytest.approx(brute_auc([(s, y) for k, s, y in rows if k == g]))
 
@@ -149,3 +149,29 @@ def test_every_chapter_without_an_agreed_label_is_scored(spark, data_dir, folder
     labelled = features.labelled_chapter_features(spark.read.parquet(f"{folder}/chapter_texts.parquet"), labels).collect()
     assert {(r.book, r.row_no) for r in got} == texts.keys() - {(r.book, r.row_no) for r in labelled}
     assert all((r.probability is None) == (texts[r.book, r.row_no] is None) for r in got)
+
+
+def test_doubts_come_from_other_books_and_find_swapped_labels(spark, data_dir):
+    rows = forest.complete_rows(spark.read.parquet(os.path.join(data_dir, "sf0.1", "labelled_features.parquet")))
+    swapped = F.pmod(F.xxhash64("book", "chapter_id", "word_count"), F.lit(20)) == 0
+    changed = rows.withColumn("importance", F.when(swapped, 1 - F.col("importance")).otherwise(F.col("importance")))
+    judged = forest.doubts(changed).withColumn("swapped", swapped.cast("int")).persist()
+    assert judged.count() == rows.count()
+    assert forest.auc(judged, "doubt", "swapped").first().auc >= 0.75
+
+
+def test_doubts_with_one_and_two_books(spark):
+    one = sheet(spark, 30)
+    assert {r.doubt for r in forest.doubts(one).collect()} == {None}
+    two = one.withColumn("importance", F.lit(1)).unionAll(one.withColumn("book", F.lit("c")))
+    assert {(r.importance, r.doubt) for r in forest.doubts(two).filter("book = 'c'").collect()} == {(1, 0.0), (0, 1.0)}
+
+
+def test_selection_keeps_and_reports_the_best_forest(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.1")
+    rows = model_jobs.forest_selection(spark, folder, trees=(8, 16), depths=(3, 5), out_dir=scratch).collect()
+    best = max(rows, key=lambda r: (r.validation_auc, -r.trees, -r.depth))
+    assert [r for r in rows if r.chosen] == [best] and best.test_auc >= 0.75
+    assert all(r.test_auc is None for r in rows if r is not best)
+    run = {r.split: r.auc for r in model_jobs.forest_training_run(spark, folder).collect()}
+    assert rows[0].validation_auc == pytest.approx(run["validation"]) and os.path.isdir(f"{scratch}/model")
