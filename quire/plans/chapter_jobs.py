@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import features as feat
-from quire.operators import keywords, lengths, names, networks, pairs
+from quire.operators import keywords, lengths, names, networks, pairs, topics
 from quire.session import materialize, work_path
 from quire.sources.csv_files import read_csv, write_csv, write_sorted_csv
 from quire.sources.tables import read_table, spread
@@ -118,6 +118,13 @@ def chapter_keywords(spark: SparkSession, base_dir: str, k: int = 10) -> DataFra
     return keywords.chapter_keywords(chapters(spark, base_dir), k)
 
 
+def chapter_topics(spark: SparkSession, base_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Each topic's share in every chapter; the topics' ten most probable words are saved as the table ``topic_words``."""
+    shares, words = topics.chapter_topics(chapters(spark, base_dir), k)
+    words.write.mode("overwrite").parquet(f"{out_dir or work_path(spark, 'chapter_topics')}/topic_words")
+    return shares
+
+
 def term_counts(spark: SparkSession, base_dir: str, terms=feat.DEFAULT_TERMS) -> DataFrame:
     """Whole-word counts of each main character per chapter row, one column per name."""
     return feat.term_counts(chapters(spark, base_dir), terms)
