@@ -107,3 +107,9 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", tolerated:
         "base_failed": too_short_or_repeated(),
         "kept": ~too_short_or_repeated() & ~(suspicious() & F.coalesce("_poor", F.lit(False))),
     }).drop("_host", "_poor")
+
+
+def drop_poor(docs: DataFrame, text: str = "text", host: str = "source", tolerated: float = 0.05) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with their columns as they were, whatever their names."""
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), F.col(text).alias("text"), F.col(host).alias("host"))
+    return judge(rows, "text", "host", tolerated).filter("kept").select("_row.*")

@@ -16,14 +16,20 @@ from quire.llm.storage import save
 SHINGLE = 3
 BANDS = 40
 
-# Notices by which documents name their licence, and the openings of longer licence texts.
+# A notice has to differ from those of other licences in more than a tenth of its three-word runs.
+# Notices by which documents and source files name their licence, and the openings of longer licence texts.
 TEMPLATES = (
-    ("MIT", "Released under the MIT License"),
+    ("MIT", "under the MIT License"),
+    ("MIT", "The MIT License"),
+    ("MIT", "MIT License Copyright"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", "terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License"),
     ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -32,9 +38,15 @@ TEMPLATES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
     ("CC0-1.0", "dedicated to the public domain under CC0 1.0"),
 )
+# Source files also name the licence by its identifier in a line of fixed form.
+IDENTIFIERS = ("MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "ISC",
+               "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "Unlicense")
+TEMPLATES += tuple((name, f"SPDX-License-Identifier: {name}") for name in IDENTIFIERS)
 
 
 def _shingles(text: Column) -> Column:

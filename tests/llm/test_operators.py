@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quire.llm import (
     decontamination,
@@ -320,3 +321,24 @@ def test_short_items_are_found_word_for_word(spark):
     found = {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in decontamination.find_items(docs, items).collect()}
     assert found == {(1, 8, 1, 2), (3, 9, 0, 1)}
     assert decontamination.drop_contaminated(docs, items).count() == 4
+
+
+@pytest.mark.parametrize("notice, license", [
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "GPL-3.0"),
+    ("# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+    ("MIT License\n\nCopyright (c) 2020", "MIT"),
+    ("Licensed under the MIT license.", "MIT"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+])
+def test_common_license_notices_are_found(spark, notice, license):
+    docs = spark.createDataFrame([(1, f"{words(40, 1)}\n{notice}\n{words(30, 2)}"), (2, words(50, 3))], "doc_id long, text string")
+    assert [(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()] == [(1, license)]
+
+
+def test_poor_documents_go_and_clashing_columns_stay(spark, odd_docs):
+    docs = odd_docs.withColumn("n_words", F.lit(777)).withColumn("kept", F.lit("mine"))
+    kept = host_quality.drop_poor(docs)
+    judged = host_quality.judge(odd_docs).filter("kept").select("doc_id").collect()
+    assert kept.columns == docs.columns and {(r.n_words, r.kept) for r in kept.collect()} == {(777, "mine")}
+    assert sorted(map(str, kept.select("doc_id").collect())) == sorted(map(str, judged))
