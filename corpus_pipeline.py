@@ -16,7 +16,7 @@ from quire.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return host_quality.judge(docs, keep_text=True).filter("kept").select(docs.columns)
+    return host_quality.drop_poor(docs)
 
 
 def near_duplicates_out(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
