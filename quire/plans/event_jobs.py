@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import events as ev
-from quire.operators import reading
+from quire.operators import reading, recommend
 from quire.session import materialize, work_path
 from quire.sources import history
 from quire.sources.tables import read_table, spread
@@ -114,6 +114,11 @@ def article_reading_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return reading.reading_times(materialize(parsed(spark, base_dir).select("user_id", "session_id", "article_id", "timestamp")))
 
 
+def reader_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each reader the ``k`` best articles they have not opened, judged by readers with similar reading."""
+    return recommend.recommend_articles(parsed(spark, base_dir), k)
+
+
 def reader_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Of the readers first seen on each day, how many come back on each later day."""
     return reading.retention(parsed(spark, base_dir))
