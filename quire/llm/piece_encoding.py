@@ -28,10 +28,10 @@ from sentencepiece import SentencePieceProcessor
 from quire.llm import textbytes
 
 SPACE = "▁"  # the character that stands for a space in pieces
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+_WORD = re.compile(" +[^ ]*")
 _NEVER = float("-inf")
 # Words and pairs that a task keeps. A full store is emptied, which costs time only.
-_KEPT = 1 << 19
+_KEPT = 3 << 17
 
 
 def _pack(piece_id: int) -> bytes:
@@ -120,7 +120,7 @@ class PieceEncoder:
 
     def _word_ids(self, word: str) -> bytes:
         packed = self._packed
-        ids = b"".join([packed.get(piece) or self._fallback(piece) for piece in self.split(word)])
+        ids = b"".join([packed.get(piece) or self._fallback(piece) for piece in self.split(word.replace(" ", SPACE))])
         if len(word) <= 64:
             if len(self._words) >= _KEPT:
                 self._words.clear()
@@ -132,7 +132,7 @@ class PieceEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """All ids of a text as little-endian 32-bit integers, between the ids of begin and end."""
-        words = _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        words = _WORD.findall(" " + text.replace(SPACE, " ")) if text else []
         known, make = self._words.get, self._word_ids
         return b"".join([self._begin, *[known(word) or make(word) for word in words], self._end])
 
