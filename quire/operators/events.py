@@ -276,7 +276,7 @@ def user_sessions(events: DataFrame, gap: str = "30 minutes", watermark: str | N
     """(user_id, session_start, session_end, events): runs of a user's activity split by idle gaps.
 
     A session starts at an event and ends ``gap`` after the last event of the run; an event that comes
-    ``gap`` or more after the previous one starts a new session. NULL users form their own runs.
+    more than ``gap`` after the previous one starts a new session. NULL users form their own runs.
 
     In batch, time is cut into blocks of length ``gap``. Two events in one block are less than ``gap``
     apart, so a block never splits: events reduce to one (first, last, count) row per user and block
@@ -300,7 +300,7 @@ def user_sessions(events: DataFrame, gap: str = "30 minutes", watermark: str | N
     )
     in_time = Window.partitionBy("user_id").orderBy("_blk")
     starts = F.when(
-        F.lag("_last").over(in_time).isNull() | (F.col("_first") - F.lag("_last").over(in_time) >= F.lit(gap_us)), 1
+        F.lag("_last").over(in_time).isNull() | (F.col("_first") - F.lag("_last").over(in_time) > F.lit(gap_us)), 1
     ).otherwise(0)
     numbered = blocks.withColumn("_starts", starts).withColumn(
         "_run", F.sum("_starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0))

@@ -95,7 +95,7 @@ def session_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
-    """Each user's runs of activity separated by at least ``gap`` without events."""
+    """Each user's runs of activity separated by more than ``gap`` without events."""
     return ev.user_sessions(parsed(spark, base_dir), gap)
 
 

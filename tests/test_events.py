@@ -159,11 +159,11 @@ def test_event_lateness(spark):
 
 
 def test_user_sessions_split_on_idle_gap(spark):
-    rows = [("u", "a", at(m), "c", "L", "m", "s") for m in (0, 10, 39, 70)] + [(None, "a", at(5), "c", "L", "m", "s")]
+    rows = [("u", "a", at(m), "c", "L", "m", "s") for m in (0, 10, 40, 71)] + [(None, "a", at(5), "c", "L", "m", "s")]
     got = sorted(
         ((r.user_id or "", r.session_start, r.session_end, r.events) for r in ev.user_sessions(events(spark, rows)).collect())
     )
-    assert got == [("", at(5), at(35), 1), ("u", at(0), at(69), 3), ("u", at(70), at(100), 1)]
+    assert got == [("", at(5), at(35), 1), ("u", at(0), at(70), 3), ("u", at(71), at(101), 1)]
 
 
 def test_session_activity(spark):

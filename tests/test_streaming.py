@@ -80,14 +80,14 @@ def test_user_sessions_on_a_stream_close_behind_the_watermark(spark, scratch):
     sessions = ev.user_sessions(stream, "30 minutes")
     query = start_stream(sessions, sink="append_table", mode="append", checkpoint=f"{out}/ck", path=f"{out}/result")
     try:
-        for i, minutes in enumerate((0, 10, 200, 400)):
+        for i, minutes in enumerate((0, 30, 200, 400)):  # half an hour apart is one session
             land(spark, source, f"b{i}", [(i, T0 + dt.timedelta(minutes=minutes), "mobile")])
             query.processAllAvailable()
     finally:
         query.stop()
     got = sorted((r.session_start, r.session_end, r.events) for r in spark.read.parquet(f"{out}/result").collect())
     assert got[:2] == [
-        (T0, T0 + dt.timedelta(minutes=40), 2),
+        (T0, T0 + dt.timedelta(minutes=60), 2),
         (T0 + dt.timedelta(minutes=200), T0 + dt.timedelta(minutes=230), 1),
     ]
 
