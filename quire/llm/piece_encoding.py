@@ -42,7 +42,7 @@ class PieceEncoder:
     """The ids of texts under a merge model with byte fallback, no normalisation and a space before each text."""
 
     def __init__(self, model: bytes):
-        self.library = SentencePieceProcessor(model_proto=model)
+        self.library = _library(model)
         ids = range(self.library.get_piece_size())
         special = {i for i in ids if self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_unused(i)}
         of_bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -143,6 +143,11 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def _library(model: bytes) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=model)
+
+
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
@@ -172,8 +177,10 @@ def decode_ids(ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf(T.StringType())
     def decode(rows: pa.Array) -> pa.Array:
-        library = _encoder(model).library
-        return pa.array([None if row is None else library.decode(row) for row in rows.to_pylist()], pa.string())
+        library, values, ends = _library(model), rows.values.to_numpy(), rows.offsets.to_numpy()
+        # One row at a time: a list of ids takes ten times the memory of the array.
+        texts = (library.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:]))
+        return pa.array([text if known else None for text, known in zip(texts, rows.is_valid().to_pylist())], pa.string())
 
     return decode(ids)
 
