@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from quire.session import materialize
 
+_ROUNDS_AT_ONCE = 3  # between two checkpoints
+
 
 def name_links(pairs: DataFrame) -> DataFrame:
     """(book, name, other, weight): the links of each name from ordered pair counts, both orders added up.
@@ -39,11 +41,13 @@ def rank_nodes(links: DataFrame, network: str = "book", damping: float = 0.85, a
     # Without restarts the walk would be at each node in proportion to its links: a start near the result.
     scores = nodes.select(network, "name", "restart", (F.col("strength") / F.col("total")).alias("score"))
     while True:
-        arriving = shares.join(scores, [network, "name"]).groupBy(network, F.col("other").alias("name")).agg(
-            F.sum(F.col("share") * F.col("score")).alias("arriving"))
-        scores = materialize(scores.join(arriving, [network, "name"]).select(
-            network, "name", "restart", (F.col("restart") + F.col("arriving")).alias("score"),
-            F.abs(F.col("restart") + F.col("arriving") - F.col("score")).alias("change")))
+        for _ in range(_ROUNDS_AT_ONCE):
+            arriving = shares.join(scores, [network, "name"]).groupBy(network, F.col("other").alias("name")).agg(
+                F.sum(F.col("share") * F.col("score")).alias("arriving"))
+            then = F.col("restart") + F.col("arriving")
+            scores = scores.join(arriving, [network, "name"]).select(
+                network, "name", "restart", then.alias("score"), F.abs(then - F.col("score")).alias("change"))
+        scores = materialize(scores)
         # No score is below its restart share, and each round shrinks the sum of errors by the damping factor.
         left = scores.groupBy(network).agg((F.sum("change") / F.min("restart")).alias("left")).agg(F.max("left")).first()[0]
         if left is None or left * damping / (1 - damping) <= accuracy:
