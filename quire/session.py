@@ -10,6 +10,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -48,3 +49,15 @@ def materialize(df: DataFrame) -> DataFrame:
     saved = kept.checkpoint(eager=True)
     kept.unpersist()
     return saved
+
+
+def save_compact(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once and keep it as Parquet in the shared folder: for large tables, a fraction of a checkpoint's size."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for a broadcast join if it has at most ``rows`` rows. It is counted, so it should be computed already."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

@@ -1,5 +1,6 @@
 """Hand-worked cases for the text operators, including both sides of every threshold."""
 
+import collections
 import re
 
 import pytest
@@ -188,3 +189,20 @@ def test_repeated_vocabulary_words_change_nothing(spark, chapters, vocab):
         lambda v: pairs.proximity_pairs(chapters, v, distance=2),
     ):
         assert sorted(map(tuple, op(doubled).collect())) == sorted(map(tuple, op(vocab).collect()))
+
+
+def test_anchors_of_many_names_are_added_up_in_blocks(spark):
+    """More names than one block holds, in rows whose combinations would outnumber the words by far."""
+    known = ["N" + chr(97 + i // 26) + chr(97 + i % 26) + "x" for i in range(300)]
+    rows = [("b", i, " ".join(w for j, w in enumerate(known) if (i * j) % 7 < 3)) for i in range(12)] + [("b", 3, "Naax Naax"), (None, 1, "Naax Nabx")]
+    chapters = spark.createDataFrame(rows, "book string, row_no int, text string")
+    got = names.anchor_mentions_all(chapters, spark.createDataFrame([(w,) for w in known], "word string"))
+    assert "FlatMapGroupsInArrow" in got._jdf.queryExecution().toString()
+    texts = collections.defaultdict(collections.Counter)
+    for book, row_no, text in rows:
+        if book:
+            texts[row_no].update(text.split())
+    expected = collections.Counter()
+    for words in texts.values():
+        expected.update({(a, w): n for a in words for w, n in words.items() if a != w})
+    assert {(r.anchor, r.word): r["count"] for r in got.collect()} == expected
