@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import features as feat
 from quire.operators import keywords, lengths, names, networks, pairs, topics
-from quire.session import materialize, work_path
+from quire.session import broadcast_small, materialize, work_path
 from quire.sources.csv_files import read_csv, write_csv, write_sorted_csv
 from quire.sources.tables import read_table, spread
 
@@ -109,7 +109,9 @@ def top_pairs_per_book(
 def character_rank(spark: SparkSession, base_dir: str, distance: int = 50, above: int = 100) -> DataFrame:
     """Each book's frequent names by their place in the network of names that occur near each other."""
     rows = chapters(spark, base_dir)
-    counted = pairs.proximity_pairs(rows, name_vocabulary(rows, above), distance, by=("book",))
+    vocabulary = broadcast_small(name_vocabulary(rows, above))
+    # With each book in one place, its mentions, pairs and links are all counted there.
+    counted = pairs.proximity_pairs(rows.repartition("book"), vocabulary, distance, by=("book",))
     return networks.rank_nodes(networks.name_links(counted))
 
 

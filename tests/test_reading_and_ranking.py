@@ -133,6 +133,13 @@ def test_ranks_of_chains_pairs_and_stars(spark):
     assert got == pytest.approx(expected, rel=1e-3)
 
 
+def test_large_networks_are_ranked_like_small_ones(spark):
+    pairs = [("small", "A", "B", 5), ("small", "B", "C", 2)] + [("large", f"n{i}", f"n{i * i % 30}", i + 1) for i in range(30)]
+    links = networks.name_links(spark.createDataFrame(pairs, "book string, char1 string, char2 string, count long"))
+    whole, mixed = ({(r.book, r.name): r.score for r in networks.rank_nodes(links, at_once=n).collect()} for n in (1000, 10))
+    assert len(whole) > 20 and mixed == pytest.approx(whole, rel=1e-3)
+
+
 def test_character_ranks_of_books(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     rows = chapter_jobs.chapters(spark, folder)
