@@ -110,3 +110,12 @@ def test_history_changes_only_days_with_news(spark, scratch):
     assert load(message(4, 4, 60), message(5, 2, 61)) == []
     assert load(message(0, 3, 35)) == [3]  # an earlier delivery that was loaded late
     assert {(r.day.day, r.offset) for r in history.read_history(spark, path).collect()} == {(2, 1), (3, 0), (4, 4)}
+
+
+def test_stored_events_are_not_shuffled_for_news(spark):
+    rows = [(day, f"e{i}".encode(), i) for day in (2, 3) for i in range(20)]
+    stored = spark.createDataFrame(rows, "day int, digest binary, offset long")
+    news = spark.createDataFrame([(2, b"e5", 100, True), (3, b"new", 101, False)], "day int, digest binary, offset long, replaces boolean")
+    merged = history.with_news(stored, news)
+    assert "Exchange hashpartitioning" not in merged._jdf.queryExecution().toString()
+    assert sorted(map(tuple, merged.collect())) == sorted([r for r in rows if r[:2] != (2, b"e5")] + [(2, b"e5", 100), (3, b"new", 101)])
