@@ -40,3 +40,18 @@ def test_topics_without_words(spark):
     empty = spark.createDataFrame([("b", 1, None), ("b", 2, "12 the")], "book string, row_no int, text string")
     shares, words = topics.chapter_topics(empty)
     assert shares.count() == 0 and words.count() == 0
+
+
+def test_only_sums_of_words_are_shuffled(spark):
+    # Made-up chapters: those of one book have words of their own.
+    rows = [(f"b{n % 3}", n, " ".join(f"{'xyz'[n % 3]}{chr(97 + (n * i) % 26)}" for i in range(60))) for n in range(300)]
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext
+    context.setJobGroup("topics", "topics of a few chapters")
+    try:
+        shares, _ = topics.chapter_topics(spark.createDataFrame(rows, "book string, row_no int, text string"), 3, 20)
+        got = shares.groupBy("book", "row_no").agg(F.max_by("topic", "share").alias("topic")).select("book", "topic").distinct().collect()
+        stages = {stage for job in tracker.getJobIdsForGroup("topics") for stage in tracker.getJobInfo(job).stageIds}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(got) == len({r.topic for r in got}) == 3
+    assert len(stages) < 150
