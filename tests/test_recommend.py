@@ -3,6 +3,7 @@
 import collections
 import os
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -46,3 +47,18 @@ def test_readers_who_know_nearly_everything(spark):
     assert got.keys() == {"most", "new"} and {a for _, a in got["most"]} == {"a297", "a298", "a299"}
     assert {p for p, _ in got["new"]} == set(range(1, 11)) and "a1" not in {a for _, a in got["new"]}
     assert recommend.recommend_articles(spark.createDataFrame([], "user_id string, article_id string")).count() == 0
+
+
+def test_best_articles_are_found_without_trying_those_out_of_reach():
+    draw = np.random.default_rng(1)
+    factors = draw.normal(size=(3000, 4)).astype(np.float32)
+    factors[600:] *= 1e-4
+    readers = draw.normal(size=(40, 4)).astype(np.float32)
+    who, opened = np.repeat(np.arange(40), 20), draw.integers(0, 600, 800)
+    scores = readers @ factors.T
+    scores[who, opened] = -np.inf
+    shelf = recommend.Shelf(np.arange(3000), factors)
+    shelf.factors[2000:] = np.nan  # scores from here on would spoil the lists
+    row, place, article = shelf.best(readers, who, opened, 10)
+    assert np.array_equal(row, np.repeat(np.arange(40), 10)) and np.array_equal(place, np.tile(np.arange(1, 11), 40))
+    assert np.array_equal(article.reshape(40, 10), np.argsort(-scores, axis=1)[:, :10])
