@@ -51,10 +51,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return saved
 
 
-def save_compact(df: DataFrame, name: str) -> DataFrame:
-    """Compute ``df`` once and keep it as Parquet in the shared folder: for large tables, a fraction of a checkpoint's size."""
+def save_compact(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Compute ``df`` once and keep it as Parquet in the shared folder: for large tables, a fraction of a checkpoint's size.
+
+    Filters on the columns ``by``, the last ones of ``df``, then read only the files that they need.
+    """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,7 +6,7 @@ to, and writes only those days anew in which something changes, so a load can be
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.events import EVENT_COLUMNS, decode_messages
@@ -31,18 +31,30 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(path)
 
 
-def load_messages(messages: DataFrame, path: str) -> list:
+def load_messages(messages: DataFrame, path: str, run: Column | None = None) -> list:
     """Add the events of some messages to the history at ``path``; returns the days that were written anew.
 
     Messages equal in key and value are one event, placed where it was first delivered: at the lowest broker time,
     then partition, then offset. Events without a time are left out.
-    """
-    spark = messages.sparkSession
-    decoded = decode_messages(messages.withColumn("digest", message_digest()), keep=("digest", "partition", "offset", "ingest_ts"))
-    events = decoded.filter("timestamp is not null").select("digest", *EVENT_COLUMNS, utc_day("timestamp").alias("day"))
-    events = save_compact(events, "arrived_events")
-    touched = [row.day for row in events.select("day").distinct().collect()]
 
+    With ``run``, a column of the messages, those of each value are loaded in a run of their own, lowest value first.
+    All messages are read and decoded once, into a folder for each run, so that a run reads only its own events.
+    """
+    run = F.lit(0) if run is None else run
+    decoded = decode_messages(
+        messages.withColumns({"digest": message_digest(), "run": run}), keep=("run", "digest", "partition", "offset", "ingest_ts"))
+    events = decoded.filter("timestamp is not null").select("digest", *EVENT_COLUMNS, utc_day("timestamp").alias("day"), "run")
+    events = save_compact(events, "arrived_events", by=("run",))
+    runs = events.groupBy("run").agg(F.collect_set("day").alias("days")).collect()
+    changed = set()
+    for value, touched in sorted(runs, key=lambda r: (r.run is not None, r.run)):
+        changed.update(_load_run(events.filter(F.col("run").eqNullSafe(F.lit(value))).drop("run"), touched, path))
+    return sorted(changed)
+
+
+def _load_run(events: DataFrame, touched: list, path: str) -> list:
+    """Add decoded events, which belong to the days ``touched``, to the history; returns the days that were written anew."""
+    spark = events.sparkSession
     known = _stored(spark, path).filter(F.col("day").isin(touched)).select("day", "digest", F.struct(*_FIRST).alias("first"))
     news = _first_deliveries(events).join(known, ["day", "digest"], "left").filter(
         F.col("first").isNull() | (F.struct(*_FIRST) < F.col("first")))
