audience_report: shuffle readers and sessions once for all four levels

Symptom: The report shuffled four times as much as it read, because every visit was copied for each level and once more for each distinct count.
Evidence: Over 45 MB of messages 186 MB were shuffled. 100 MB of them were 4.5 million such copies, and a task held up to 155 MB.
Fix: Each reader and each session shrinks to the set of days and categories where it was seen. That set, never longer than the report, gives its place in all four levels.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 549 -> 476 s, shuffle 2.19 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 705 -> 168 MB; at 6 GB of input CPU 3758 -> 2490 s, shuffle 9.98 -> 6.08 GB, spill 3.43 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 79 -> 47 s, peak JVM execution memory of a task 1393 -> 336 MB; with hot keys, at 1 GB of input CPU 610 -> 520 s, shuffle 2.19 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 705 -> 168 MB.

@@ -53,21 +53,33 @@ def audience(messages: DataFrame) -> DataFrame:
     NULL where it does not name them, and NULL is also a category of its own. Messages equal in key and value count
     once; those without an event time or an article do not count.
 
-    Messages are compared by digest. They first shrink to one row for each day, category, user and session, so the
-    four levels and the distinct counts never expand single events, however many one user sends.
+    Messages are compared by digest. Then each reader and each session shrinks to the set of days and categories where it
+    was seen. Such a set has at most as many entries as the report has rows, however many events one user sends, and it
+    tells in which rows of all four levels the reader or session counts.
     """
     # The event fields follow from the value, so telling events apart by them as well adds none.
     events = decode_messages(messages.withColumn("digest", message_digest()), keep=("digest",)).filter(
         "timestamp is not null and article_id is not null")
     fields = ("day", "category", "user_id", "session_id")
     once = events.select("digest", utc_day("timestamp").alias("day"), *fields[1:]).distinct()
-    visits = once.groupBy(*fields).agg(F.count("*").alias("views"))
-    day, category = F.col("day"), F.col("category")
-    levels = visits.groupingSets([[day, category], [day], [category], []], day, category).agg(
-        F.grouping_id().alias("grouping"), F.sum("views").alias("views"), F.count_distinct("user_id").alias("readers"),
-        F.count_distinct("session_id").alias("sessions"))
-    level = F.element_at(F.array(*map(F.lit, ("day_category", "day", "category", "all"))), F.col("grouping").cast("int") + 1)
-    return levels.select(level.alias("level"), "day", "category", "views", "readers", "sessions").filter("views > 0")
+    day, category, user, session = map(F.col, fields)
+    # One row for each day and category, with its views, one for each reader and one for each session.
+    seen = once.groupingSets([[day, category], [user], [session]], day, category, user, session).agg(
+        F.when(F.grouping("day") == 0, F.count("*")).alias("views"), F.collect_set(F.struct("day", "category")).alias("places"))
+    rows = F.concat(
+        F.transform("places", lambda place: _audience_row("day_category", place["day"], place["category"])),
+        F.transform(F.array_distinct("places.day"), lambda day: _audience_row("day", day=day)),
+        F.transform(F.array_distinct("places.category"), lambda category: _audience_row("category", category=category)),
+        F.array(_audience_row("all")))
+    return seen.select("views", "user_id", "session_id", F.inline(rows)).groupBy("level", "day", "category").agg(
+        F.sum("views").alias("views"), F.count("user_id").alias("readers"), F.count("session_id").alias("sessions"))
+
+
+def _audience_row(level: str, day: Column | None = None, category: Column | None = None) -> Column:
+    """What names a row of the audience report."""
+    day = F.lit(None).cast("date") if day is None else day
+    category = F.lit(None).cast("string") if category is None else category
+    return F.struct(F.lit(level).alias("level"), day.alias("day"), category.alias("category"))
 
 
 def reading_times(events: DataFrame, block_seconds: int = 60) -> DataFrame:

@@ -80,6 +80,17 @@ def test_audience_keeps_empty_and_missing_keys_apart(spark):
     assert reading.audience(messages.limit(0)).count() == 0
 
 
+def test_audience_shuffles_each_reader_once_for_all_levels(spark):
+    # Invented messages: one reader and one session on two days in two categories, and a category that is missing.
+    values = [f'{{"user_id":"u","session_id":"s","article_id":"a","timestamp":"2026-03-0{day}T10:00:00Z","category":{category}}}'.encode()
+              for day, category in ((2, '"x"'), (2, '"y"'), (3, '"x"'), (3, "null"))]
+    report = reading.audience(spark.createDataFrame([(b"k", v) for v in values * 2], "key binary, value binary"))
+    # For telling events apart, for the readers and sessions, and for the sums.
+    assert report._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    got = collections.Counter((r.level, r.views, r.readers, r.sessions) for r in report.collect())
+    assert got == {("day_category", 1, 1, 1): 4, ("day", 2, 1, 1): 2, ("category", 2, 1, 1): 1, ("category", 1, 1, 1): 2, ("all", 4, 1, 1): 1}
+
+
 def plain_keywords(rows):
     words = {(b, n): collections.Counter(w.lower() for w in re.findall(r"[^\W\d_]+", t)) for b, n, t in rows if t is not None}
     found, total = collections.Counter(), collections.Counter(b for b, _ in words)
